@@ -17,4 +17,10 @@ def available() -> list[str]:
 
 
 def statement(job: str) -> str:
-    return (resources.files("wearspark.plans") / "sql" / f"{job}.sql").read_text()
+    """The SQL of ``job``; ``{other}`` stands for the statement of job ``other``."""
+    text = (resources.files("wearspark.plans") / "sql" / f"{job}.sql").read_text()
+    for other in available():
+        marker = "{" + other + "}"
+        if marker in text:
+            text = text.replace(marker, statement(other))
+    return text
