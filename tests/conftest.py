@@ -12,9 +12,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=4, shuffle_partitions=4, app="wearspark-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wearspark-test-"))
+    s = local_session(
+        cores=4, shuffle_partitions=4, app="wearspark-tests", checkpoint_dir=tempfile.mkdtemp(prefix="wearspark-test-")
+    )
     yield s
 
 

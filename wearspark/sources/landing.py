@@ -37,25 +37,40 @@ SAMPLE = T.StructType(
 )
 
 
-def _activity_fields(record_type: str, daily_total: bool) -> list[T.StructField]:
+# Only what counting and dating bodies needs: sample times and log days.
+LIGHT_SAMPLE = T.StructType([T.StructField("time", T.StringType())])
+LIGHT_SLEEP = [
+    T.StructField(
+        "sleep",
+        T.ArrayType(T.StructType([T.StructField("dateOfSleep", T.StringType()), T.StructField("logId", T.StringType())])),
+    ),
+]
+
+
+def _activity_fields(record_type: str, daily_total: bool, light: bool) -> list[T.StructField]:
     r = ACTIVITY_RESOURCES[record_type]
     daily = [T.StructField("dateTime", T.StringType())]
     if daily_total and record_type != "heartrate":
         daily.append(T.StructField("value", T.DecimalType(38, 10)))
+    sample = LIGHT_SAMPLE if light else SAMPLE
     return [
         T.StructField(f"activities-{r}", T.ArrayType(T.StructType(daily))),
-        T.StructField(f"activities-{r}-intraday", T.StructType([T.StructField("dataset", T.ArrayType(SAMPLE))])),
+        T.StructField(f"activities-{r}-intraday", T.StructType([T.StructField("dataset", T.ArrayType(sample))])),
     ]
 
 
-def body_schema(record_types: tuple[str, ...], daily_total: bool = False) -> T.StructType:
-    """One schema covering the bodies of all ``record_types``."""
+def body_schema(record_types: tuple[str, ...], daily_total: bool = False, light: bool = False) -> T.StructType:
+    """One schema covering the bodies of all ``record_types``.
+
+    ``light`` keeps only sample times and log days, for jobs that classify,
+    date or count bodies without reading their values.
+    """
     fields: list[T.StructField] = []
     for t in record_types:
         if t == "sleep":
-            fields += [f for f in SLEEP_BODY.fields if f.name in ("sleep", "summary")]
+            fields += LIGHT_SLEEP if light else [f for f in SLEEP_BODY.fields if f.name in ("sleep", "summary")]
         else:
-            fields += _activity_fields(t, daily_total)
+            fields += _activity_fields(t, daily_total, light)
     fields += [T.StructField("errors", T.StringType()), T.StructField(CORRUPT, T.StringType())]
     return T.StructType(fields)
 
@@ -71,7 +86,9 @@ def _by_type(record_types: tuple[str, ...], pick) -> Column:
     return out if out is not None else F.lit(None)
 
 
-def parse_bodies(landing: DataFrame, record_types: tuple[str, ...], daily_total: bool = False) -> DataFrame:
+def parse_bodies(
+    landing: DataFrame, record_types: tuple[str, ...], daily_total: bool = False, light: bool = False, keep_text: bool = False
+) -> DataFrame:
     """Parse each landing row of ``record_types`` once.
 
     Output: the landing keys plus
@@ -82,13 +99,14 @@ def parse_bodies(landing: DataFrame, record_types: tuple[str, ...], daily_total:
     ``daily_total`` (activity daily value, when asked for), ``sleep`` (the
     array of logs) and ``day_summary`` (sleep day totals).
     """
-    schema = body_schema(record_types, daily_total)
+    schema = body_schema(record_types, daily_total, light)
     rows = landing.filter(F.col("record_type").isin(list(record_types)))
     parse = F.from_json("load_json", schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     # The parse sits inside a one-row generator: filters on its fields can
     # not be pushed beneath a generator, so the optimizer never copies the
     # parse into a pushed-down predicate and each body is parsed exactly once.
-    parsed = rows.select(*LANDING_KEYS, F.inline_outer(F.array(F.struct(parse.alias("b")))))
+    text = ("load_json",) if keep_text else ()
+    parsed = rows.select(*LANDING_KEYS, *text, F.inline_outer(F.array(F.struct(parse.alias("b")))))
     b = F.col("b")
     parses = b.isNotNull() & b[CORRUPT].isNull()
     activity = tuple(t for t in record_types if t != "sleep")
@@ -110,6 +128,7 @@ def parse_bodies(landing: DataFrame, record_types: tuple[str, ...], daily_total:
 
     cols = [
         *LANDING_KEYS,
+        *text,
         parses.alias("parses"),
         (parses & b["errors"].isNull()).alias("good"),
         _by_type(record_types, day).alias("day_text"),
@@ -119,7 +138,8 @@ def parse_bodies(landing: DataFrame, record_types: tuple[str, ...], daily_total:
         if daily_total:
             cols.append(_by_type(activity, total).cast("decimal(38,10)").alias("daily_total"))
     if "sleep" in record_types:
-        cols += [b["sleep"].alias("sleep"), b["summary"].alias("day_summary")]
+        summary = F.lit(None) if light else b["summary"]
+        cols += [b["sleep"].alias("sleep"), summary.alias("day_summary")]
     out = parsed.select(*cols)
     return out.withColumn("recorded_date", to_date_safe("day_text"))
 

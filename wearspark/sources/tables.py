@@ -40,15 +40,19 @@ def scratch_root(spark: SparkSession) -> str:
     On a cluster the setting must name shared storage. Only a local session
     with the setting unset gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="wearspark-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="wearspark-"))
+    return sc.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
