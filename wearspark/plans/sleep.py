@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.functions.columns import int_div, seconds_between, wall_clock
+from wearspark.functions.columns import int_div, wall_clock
 from wearspark.functions.schemas import SLEEP_LEVELS
 from wearspark.operators.intervals import (
     as_intervals,
