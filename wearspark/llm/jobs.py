@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import decontamination, near_duplicates
+from wearspark.llm import decontamination, mixing, near_duplicates, sharding
 from wearspark.sources.tables import read_table
 
+SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
+SHARDS = 40
+
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats benchmark passages, and which items they come from."""
@@ -28,3 +31,16 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and the one document kept of each."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of every document that a mix of all sources by weight takes."""
+    docs = read_table(spark, tables_dir, "documents")
+    chosen = mixing.choose_copies(docs, SOURCE_WEIGHTS, mixing.word_count(F.col("text")))
+    return chosen.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, in shards of equal row counts that readers can skip by metadata."""
+    placed = sharding.place_in_shards(read_table(spark, tables_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
