@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import decontamination, mixing, near_duplicates, sharding
-from wearspark.sources.tables import read_table
+from wearspark.llm import decontamination, language, mixing, near_duplicates, sharding, token_counts, token_store
+from wearspark.sources.tables import new_workspace, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
 SHARDS = 40
+COUNT_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+#: Joins no text across white space. Each document ends with id 1.
+STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +47,27 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, in shards of equal row counts that readers can skip by metadata."""
     placed = sharding.place_in_shards(read_table(spark, tables_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token ids, and report each one's place, length and checksum as read back by its key."""
+    path = f"{new_workspace(spark, 'tokens')}/blocks"
+    token_store.write_token_store(read_table(spark, tables_dir, "documents"), path, token_store.tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
+    return token_store.stored_documents(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds the length that a model reads at once."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, "n_tokens", token_store.tokenizer_file(COUNT_TOKENIZER))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them so that the rest can test it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.filter(~held_out))
+    found = language.with_language(docs.select("doc_id", "text"), "found", model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")

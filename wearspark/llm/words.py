@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 
@@ -140,3 +141,11 @@ def shingle_sets(words: Words, n: int = 5) -> list[np.ndarray]:
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         out.append(distinct(every[a : b - n + 1]) if b - a >= n else windows(words.hashes[a:b], b - a) if b > a else every[:0])
     return out
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' characters end to end as numbers, and the offsets of the texts in them."""
+    data, _ = text_bytes(texts)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4")
+    lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+    return points, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
