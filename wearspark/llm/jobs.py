@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import decontamination, language, mixing, near_duplicates, sharding, token_counts, token_store
+from wearspark.llm import chat_format, decontamination, language, mixing, near_duplicates, sharding, token_counts, token_store
 from wearspark.sources.tables import new_workspace, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -49,11 +49,16 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def store_tokens(docs: DataFrame) -> DataFrame:
+    """Write documents as token ids, and report each one's place, length and checksum as read back by its key."""
+    path = f"{new_workspace(docs.sparkSession, 'tokens')}/blocks"
+    token_store.write_token_store(docs, path, token_store.tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
+    return token_store.stored_documents(docs.sparkSession, path).withColumnRenamed("key", "doc_id")
+
+
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents as token ids, and report each one's place, length and checksum as read back by its key."""
-    path = f"{new_workspace(spark, 'tokens')}/blocks"
-    token_store.write_token_store(read_table(spark, tables_dir, "documents"), path, token_store.tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
-    return token_store.stored_documents(spark, path).withColumnRenamed("key", "doc_id")
+    """The place, length and checksum of every document in a store of token ids."""
+    return store_tokens(read_table(spark, tables_dir, "documents"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +76,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.filter(~held_out))
     found = language.with_language(docs.select("doc_id", "text"), "found", model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and report what reading them back gives, as sizes and checksums."""
+    chats = chat_format.format_chats(conversations)
+    read = chats.select(
+        "conv_id", "valid", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.learnt_text(F.col("segments")).alias("learnt")
+    )
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("learnt").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+    )
