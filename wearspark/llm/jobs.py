@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import chat_format, decontamination, language, mixing, near_duplicates, sharding, token_counts, token_store
+from wearspark.llm import chat_format, decontamination, language, mixing, near_duplicates, repeated_lines, sharding, token_counts, token_store, vector_duplicates
 from wearspark.sources.tables import new_workspace, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -94,3 +94,13 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
         F.char_length("formatted").cast("long").alias("formatted_chars"),
         "valid",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links of every embedding to others of its label, and the one vector kept of each group."""
+    return vector_duplicates.vector_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every document that nearly repeat an earlier line of the corpus."""
+    return repeated_lines.repeated_lines(read_table(spark, tables_dir, "documents"))
