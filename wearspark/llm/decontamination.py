@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from wearspark.llm.scratch import saved
@@ -27,7 +28,7 @@ BLOCK_BYTES = 16 << 20
 #: Training suffixes are sorted only if so many of their first words begin a benchmark suffix.
 ANCHOR_WORDS = 4
 
-MATCHES = "n_words long, n_hit long, longest_hit long, item_ids array<long>"
+MATCHES = T.StructType().add("n_words", "long").add("n_hit", "long").add("longest_hit", "long").add("item_ids", T.ArrayType(T.LongType()))
 _ARROW = pa.struct(
     [("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest_hit", pa.int64()), ("item_ids", pa.list_(pa.int64()))]
 )

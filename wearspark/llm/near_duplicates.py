@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from wearspark.llm.components import connected_components
@@ -78,7 +79,7 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 _SKETCH = pa.struct([("n", pa.int64()), ("k1", pa.int64()), ("k2", pa.int64()), ("registers", pa.binary())])
 
 
-@arrow_udf("n long, k1 long, k2 long, registers binary")
+@arrow_udf(T.StructType().add("n", "long").add("k1", "long").add("k2", "long").add("registers", "binary"))
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         out = []
@@ -93,7 +94,7 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, type=_SKETCH)
 
 
-@arrow_udf("double")
+@arrow_udf(T.DoubleType())
 def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
     x, y = (np.frombuffer(b"".join(c.to_pylist()), dtype="<u2").reshape(-1, REGISTERS) for c in (a, b))
     sizes = [c.to_numpy(zero_copy_only=False).astype(float) for c in (size_a, size_b)]
@@ -101,7 +102,7 @@ def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> p
     return pa.array(np.concatenate([np.zeros(0), *parts]))
 
 
-@arrow_udf("long")
+@arrow_udf(T.LongType())
 def _shared_shingles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for a, b in batches:
         out: list[int] = []

@@ -33,7 +33,9 @@ def _shingles(line: Column, first: str) -> Column:
 def line_bands(line: Column) -> Column:
     """Band hashes of a line: equal ones mean that the lowest hashes in a part of the hash range are equal."""
     some = _shingles(line, f"[{ANCHORS}]")
-    return F.transform(F.array(F.when(F.size(some) > 0, some).otherwise(_shingles(line, "."))), _bands)[0]
+    # Nested one-element arrays name a value, so that it is computed once.
+    chosen = F.transform(F.array(some), lambda s: F.when(F.size(s) > 0, s).otherwise(_shingles(line, ".")))
+    return F.transform(chosen, _bands)[0]
 
 
 def _bands(shingles: Column) -> Column:
@@ -47,7 +49,7 @@ def _bands(shingles: Column) -> Column:
     def bands(least: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit((1 << BAND_BITS) - 1)), lambda b: F.xxhash64(b, F.filter(least, lambda h: part(h, BAND_BITS) == b)))
 
-    ordered = F.array(F.array_sort(F.transform(shingles, lambda s: F.xxhash64(s))))
+    ordered = F.array(F.sort_array(F.transform(shingles, lambda s: F.xxhash64(s))))
     return F.transform(F.transform(ordered, minima), bands)[0]
 
 
@@ -78,7 +80,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     first = lines.select("a", "key").groupBy("key").agg(F.min("a").alias("first"), F.count("*").alias("times"))
     first = saved(first, "lines")
     dealt = lines.join(first.select(F.col("first").alias("a")), "a", "left_semi")
-    dealt = dealt.select("a", F.explode(line_bands(F.col("line"))).alias("band"))
+    signed = saved(dealt.select("a", line_bands(F.col("line")).alias("bands")), "line-signatures")
+    dealt = signed.select("a", F.explode("bands").alias("band"))
     crowded = dealt.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").select("band")
     left = saved(dealt.join(crowded, "band"), "line-buckets")
     texts = lines.select("a", "line").join(left.select("a").distinct(), "a", "left_semi")
