@@ -32,37 +32,6 @@ SLEEP_LEVELS = ("light", "rem", "deep", "wake")
 # Exact decimal used for a value read from its JSON text.
 EXACT = T.DecimalType(38, 18)
 
-# Per-sample fields of each activity dataset, as parsed.
-_SAMPLE_FIELDS = {
-    "steps": [T.StructField("value", T.DecimalType(18, 0))],
-    "calories": [T.StructField("mets", T.DecimalType(18, 0)), T.StructField("value", EXACT)],
-    "distance": [T.StructField("value", EXACT)],
-    "sedentary": [T.StructField("value", T.DecimalType(18, 8))],
-    "heartrate": [T.StructField("value", T.DecimalType(18, 8))],
-}
-
-
-def activity_body_schema(record_type: str) -> T.StructType:
-    """Schema of one activity body of ``record_type``."""
-    r = ACTIVITY_RESOURCES[record_type]
-    daily = [T.StructField("dateTime", T.StringType())]
-    if record_type != "heartrate":
-        # The device's own daily total; heart rate holds an object there.
-        daily.append(T.StructField("value", T.DecimalType(38, 10)))
-    sample = T.StructType([T.StructField("time", T.StringType())] + _SAMPLE_FIELDS[record_type])
-    return T.StructType(
-        [
-            T.StructField(f"activities-{r}", T.ArrayType(T.StructType(daily))),
-            T.StructField(
-                f"activities-{r}-intraday",
-                T.StructType([T.StructField("dataset", T.ArrayType(sample))]),
-            ),
-            T.StructField("errors", T.StringType()),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-    )
-
-
 _INTERVAL = T.StructType(
     [
         T.StructField("dateTime", T.StringType()),
@@ -144,14 +113,6 @@ RESPONSE = T.StructType(
     ]
 )
 
-# A page of the forms service's list call.
-RESPONSE_PAGE = T.StructType(
-    [
-        T.StructField("responses", T.ArrayType(RESPONSE)),
-        T.StructField("nextPageToken", T.StringType()),
-    ]
-)
-
 # Answer columns of the responses table, in table order, with their types.
 ANSWER_COLUMNS = (
     ("motivated_level", "smallint"),

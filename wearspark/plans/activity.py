@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wearspark.functions.columns import round_half_up_ratio
 from wearspark.functions.schemas import ACTIVITY_TYPES, RECORD_TYPES
-from wearspark.operators.latest import keep_latest
+from wearspark.operators.latest import keep_latest, latest_row
 from wearspark.operators.metrics import (
     SAMPLE_COUNT,
     divide_by_copies,
@@ -171,10 +171,16 @@ def weekly_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         days.groupBy("subject_id", week.alias("week_start"))
         .agg(
             F.sum("steps_day").cast("bigint").alias("total_steps"),
-            F.count("steps_day").cast("int").alias("days_with_data"),
+            F.count("steps_day").cast("int").alias("days"),
+            F.max("steps_day").cast("bigint").alias("max_daily_steps"),
         )
-        .withColumn(
-            "avg_daily_steps", round_half_up_ratio("total_steps", "days_with_data", 2, 20)
+        .select(
+            "subject_id",
+            "week_start",
+            "days",
+            "total_steps",
+            (F.col("total_steps") / F.col("days")).cast("double").alias("avg_daily_steps"),
+            "max_daily_steps",
         )
     )
 
@@ -217,21 +223,21 @@ def hourly_heartrate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wear_time_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily wear time per wearer: minutes with a heart-rate sample."""
-    first = F.min(F.col("sample_time")).alias("first_worn")
-    last = F.max(F.col("sample_time")).alias("last_worn")
-    rows = latest_partials(
-        device_landing(spark, tables_dir, ("heartrate",)), ("heartrate",), by_hour=False, extra_aggs=(first, last)
-    )
-    return rows.select(
+    """Daily wear time per wearer: minutes and clock hours with a heart-rate sample, and the resting rate."""
+    parsed = parse_bodies(device_landing(spark, tables_dir, ("heartrate",)), ("heartrate",), light=True, keep_text=True)
+    hours = F.array_distinct(F.transform("dataset", lambda s: F.substring(s["time"], 1, 2)))
+    resting = F.get_json_object("load_json", "$['activities-heart'][0].value.restingHeartRate")
+    days = parsed.filter(F.col("good") & F.col("recorded_date").isNotNull()).select(
         "subject_id",
         "recorded_date",
-        F.col("heartrate_n").cast("int").alias("worn_minutes"),
-        (F.col("heartrate_n") / F.lit(1440.0)).alias("wear_fraction"),
-        "first_worn",
-        "last_worn",
         "load_timestamp",
+        "run_id",
+        F.coalesce(F.size("dataset"), F.lit(0)).alias("worn_minutes"),
+        F.coalesce(F.size(hours), F.lit(0)).alias("worn_hours"),
+        resting.try_cast("int").alias("resting_heart_rate"),
     )
+    kept = latest_row(days, ("subject_id", "recorded_date"), [F.desc("load_timestamp"), F.desc("run_id")])
+    return kept.select("subject_id", "recorded_date", "worn_minutes", "worn_hours", "resting_heart_rate")
 
 
 # ---------------------------------------------------------- approximations
@@ -247,7 +253,7 @@ def daily_steps_percentiles_approx(spark: SparkSession, tables_dir: str, accurac
     )
 
 
-def active_wearers_daily_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def active_wearers_daily_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct wearers with a good body loaded, per load date."""
     landing = device_landing(spark, tables_dir, RECORD_TYPES)
     good = parse_bodies(landing, RECORD_TYPES).filter("good")

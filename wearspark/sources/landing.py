@@ -162,13 +162,3 @@ def copy_counts(landing: DataFrame, record_types: tuple[str, ...]) -> DataFrame:
 def with_copies(df: DataFrame, counts: DataFrame) -> DataFrame:
     """Attach ``copies`` (1 unless the body was stored several times)."""
     return df.join(counts, list(BODY_KEYS), "left").withColumn("copies", F.coalesce(F.col("copies"), F.lit(1)))
-
-
-def distinct_bodies(df: DataFrame, value_cols: list[str]) -> DataFrame:
-    """One row per stored body from per-row results (copies give equal rows).
-
-    Used after a row-local computation has shrunk each body to a small
-    result, so the shuffle moves results rather than body text.
-    """
-    keys = list(BODY_KEYS)
-    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in value_cols])

@@ -31,20 +31,6 @@ def device_landing(spark: SparkSession, tables_dir: str, record_types: tuple[str
     df = read_table(spark, tables_dir, "device_landing")
     if record_types is not None:
         df = df.filter(F.col("record_type").isin(list(record_types)))
-    return spread(spark, df)
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
-
-    Parsing bodies is the expensive step. A large landing table arrives in
-    far more splits than there are slots and is left alone; a small extract
-    stored as a few large row groups would otherwise be parsed by a few
-    tasks, so its rows are dealt round-robin to every slot first.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
     return df
 
 
