@@ -92,7 +92,7 @@ def _block(part: int, number: int, keys: list[int], rows: list[np.ndarray]) -> d
 
 
 class Encoder:
-    """Token ids of whole texts by a tokenizer that never joins text across white space.
+    """Token ids of whole texts by a tokenizer that joins no text across white space, nor letters and marks.
 
     Such a tokenizer gives a text the ids of its words one after the other, so
     each distinct word is encoded once and kept.
@@ -101,14 +101,17 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given each task its cores
         self.tokenizer = Tokenizer.from_str(definition)
+        self.folds = '"Lowercase"' in definition
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         self.cache, self.ids, self.held = WordCache(), np.zeros(1 << 16, dtype=np.uint32), 0
 
     def _learn(self, words: list[str]) -> np.ndarray:
-        rows = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        rows = [x.ids for k in range(0, len(words), 4096) for x in self.tokenizer.encode_batch_fast(words[k : k + 4096], add_special_tokens=False)]
         length = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
         new = np.fromiter((i for r in rows for i in r), dtype=np.uint32, count=int(length.sum()))
         if self.held + len(new) > len(self.ids):
@@ -122,7 +125,9 @@ class Encoder:
         """Ids of each text, without special tokens at its ends."""
         if self.held > 1 << 23:
             self.forget()
-        words = find_words(texts, lower=False)
+        words = find_words(texts, part_marks=True)
+        if not self.folds or any(s in words.data.tobytes() for s in self.special):
+            words = find_words(texts, lower=False)
 
         def learn(at: np.ndarray) -> np.ndarray:
             return self._learn([words.data[a:b].tobytes().decode() for a, b in zip(words.starts[at], words.ends[at], strict=True)])
@@ -143,20 +148,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int, id: str = "doc_id", text: str = "text") -> None:
     """Write the ids of each document, closed by ``end_id``, in ascending order of ``id``.
 
-    ``definition`` is the JSON text of a tokenizer that never joins text across
-    ASCII white space. Null texts are
+    ``definition`` is the JSON text of a tokenizer as ``Encoder`` needs it. Null texts are
     empty; rows without an id are left out. Documents with equal ids are all
     written; a lookup finds the first of them. An empty table gives no blocks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker process keeps a broadcast value, and with it the words that its earlier tasks encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = None, TaskContext.get().partitionId(), 0
+        part, number = TaskContext.get().partitionId(), 0
         keys: list[int] = []
         rows: list[np.ndarray] = []
         held = 0
         for batch in batches:
-            encoder = encoder or Encoder(shared.value)
+            kept = shared.value
+            encoder = kept.get("encoder") or kept.setdefault("encoder", Encoder(kept["definition"]))
             ids = batch.column("id").to_pylist()
             for at, texts in chunks(batch.column("text")):
                 for key, row in zip(ids[at : at + len(texts)], encoder.encode(texts), strict=True):

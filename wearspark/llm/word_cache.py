@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-_BITS = 20
+_BITS = 21
 
 
 class WordCache:

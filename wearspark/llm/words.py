@@ -26,6 +26,11 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[[c for c in range(0x21, 0x7F) if not chr(c).isalnum() and c != 0x27]] = True
+
 _BYTE_MASKS = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,8 +103,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return out
 
 
-def find_words(texts: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = True) -> Words:
-    """Words are the longest runs of bytes that ``kind`` marks, after A-Z became a-z if ``lower``."""
+def find_words(texts: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = True, part_marks: bool = False) -> Words:
+    """Words are the longest runs of bytes that ``kind`` marks, after A-Z became a-z if ``lower``.
+
+    With ``part_marks`` they also end where an ASCII letter and an ASCII mark
+    other than the apostrophe meet.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
@@ -112,6 +121,10 @@ def find_words(texts: pa.Array, kind: np.ndarray = NOT_SPACE, lower: bool = True
     borders = borders[(borders > 0) & (borders < len(data))]
     opens[borders] |= inside[borders]
     closes[borders] |= inside[borders - 1]
+    if part_marks:
+        letter, mark = _LETTER[data], _MARK[data]
+        cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+        opens[cuts] = closes[cuts] = True
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     return Words(np.searchsorted(starts, offsets), hash_spans(data, starts, ends), starts, ends, data)
 
