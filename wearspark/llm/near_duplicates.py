@@ -7,8 +7,9 @@ the unlikely ones, and the rest is confirmed on the full shingle sets.
 
 Copies never meet each other pair by pair. Documents with the same shingles
 are one class from the start; inside a band's bucket every class is compared
-with the bucket's first, and only classes that this leaves in different
-components are compared with each other.
+with the bucket's first, and only what this leaves in different components is
+compared with each other: sketches in blocks, then the full sets of the pairs
+that look alike.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ SIMILARITY_PERCENT = 75
 
 #: Registers of a sketch, the base of their spacing, and the rate of the random values.
 REGISTERS, BASE, RATE = 128, 1.001, 20.0
-#: A band is so many registers in a row. At 75% similarity two documents share a band with probability 0.999995.
-BAND = 4
+#: Registers of each band; a register is in three. At 75% similarity two documents miss all bands about once in 100,000 times.
+BANDS = np.concatenate([np.arange(REGISTERS) * step % REGISTERS for step in (1, 3, 5)]).reshape(-1, 6)
+#: Sketches of a bucket that a task compares with each other at once, about.
+BLOCK = 512
 #: Pairs are dropped unread if their estimate lies so far below the threshold, over five standard errors.
 MARGIN = 0.2
 
@@ -94,21 +97,43 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, type=_SKETCH)
 
 
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
+
+
+@arrow_udf(T.ArrayType(T.LongType()))
+def _buckets(sketches: pa.Array) -> pa.Array:
+    x, out = _registers(sketches).astype(np.uint64), np.zeros((len(sketches), len(BANDS)), dtype=np.uint64)
+    for k, band in enumerate(BANDS):
+        out[:, k] = k
+        for register in band:
+            out[:, k] = mix(out[:, k] * np.uint64(0x9E3779B97F4A7C15) + x[:, register] + np.uint64(1))
+    return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(BANDS), out.view(np.int64).ravel())
+
+
 @arrow_udf(T.DoubleType())
 def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), dtype="<u2").reshape(-1, REGISTERS) for c in (a, b))
+    x, y = _registers(a), _registers(b)
     sizes = [c.to_numpy(zero_copy_only=False).astype(float) for c in (size_a, size_b)]
     parts = [likely_similarity(*(c[k : k + 4096] for c in (x, y, *sizes))) for k in range(0, len(x), 4096)]
     return pa.array(np.concatenate([np.zeros(0), *parts]))
 
 
+def _sets_by_row(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingles of each text, found once for equal texts."""
+    coded = texts.dictionary_encode()
+    sets = [s for _, part in chunks(coded.dictionary) for s in shingle_sets(find_words(part), SHINGLE_WORDS)]
+    return (sets[k] for k in coded.indices.to_pylist())
+
+
 @arrow_udf(T.LongType())
 def _shared_shingles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for a, b in batches:
         out: list[int] = []
         for at, part in chunks(a):
-            for x, (_, y) in zip(shingle_sets(find_words(part), SHINGLE_WORDS), chunks(b.slice(at, len(part)), 0), strict=True):
-                out.append(len(np.intersect1d(x, shingle_sets(find_words(y), SHINGLE_WORDS)[0], assume_unique=True)))
+            for x, y in zip(_sets_by_row(part), _sets_by_row(b.slice(at, len(part))), strict=True):
+                both = np.sort(np.concatenate([x, y]))
+                out.append(int((both[1:] == both[:-1]).sum()))
         yield pa.array(out, type=pa.int64())
 
 
@@ -129,6 +154,43 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFr
     return read.filter(_similar(_shared_shingles("text_a", "text_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
+def _alike(blocks: pa.Table) -> pa.RecordBatch:
+    """Pairs of different components in a block, the block's rows in a run, whose sketches agree often enough to be read."""
+    ids, roots, n = (blocks[c].to_numpy() for c in ("a", "root", "n"))
+    keys = np.stack([blocks[c].to_numpy() for c in ("bucket", "i", "j")])
+    x = _registers(blocks["registers"])
+    found, at, step = [np.zeros((2, 0), dtype=np.int64)], np.arange(len(x)), 1
+    while len(at := at[at + step < len(x)]):
+        at = at[(keys[:, at] == keys[:, at + step]).all(axis=0)]
+        fits = 100 * np.minimum(n[at], n[at + step]) >= SIMILARITY_PERCENT * np.maximum(n[at], n[at + step])
+        a = at[fits & (roots[at] != roots[at + step])]
+        a = a[(x[a] == x[a + step]).mean(axis=1) >= SIMILARITY_PERCENT / 100 - MARGIN]
+        found.append(np.sort([ids[a], ids[a + step]], axis=0))
+        step += 1
+    b, a = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply ``_alike`` to rows sorted by block; a batch's last block waits for the next batch."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        keys = np.stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
+        last = int((keys == keys[:, -1:]).all(axis=0).argmax()) if len(table) else 0
+        yield _alike(table.slice(0, last))
+        held = table.slice(last)
+    if held is not None:
+        yield _alike(held)
+
+
+def _apart(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows ``(bucket, a, root)`` of the buckets that hold classes of different components."""
+    placed = buckets.select("a", "bucket").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    return placed.join(split.filter("low < high").select("bucket", "size"), "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -144,8 +206,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     same = saved(sets.filter("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("class")), "classes")
     classes = sets.select("id", "n", "registers").join(same.select(F.col("class").alias("id")), "id", "left_semi")
 
-    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 2 * BAND * k + 1, 2 * BAND)) for k in range(REGISTERS // BAND)))
-    dealt = classes.select(F.col("id").alias("a"), F.explode(bands).alias("bucket"))
+    dealt = classes.select(F.col("id").alias("a"), F.explode(_buckets("registers")).alias("bucket"))
     crowded = dealt.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
     buckets = saved(dealt.join(crowded, "bucket"), "buckets")
 
@@ -155,13 +216,14 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     links = saved(_confirmed(buckets.select("a", "b").filter("a <> b").distinct(), classes, texts), "links")
 
     roots = saved(connected_components(links), "roots")
-    placed = buckets.select("a", "bucket").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("bucket")
-    apart = saved(placed.join(split, "bucket", "left_semi"), "apart")
-    other = apart.select("bucket", F.col("a").alias("b"), F.col("root").alias("root_b"))
-    rest = apart.join(other, "bucket").filter("a > b and root <> root_b").select("a", "b").distinct()
-    rest = rest.join(buckets.select("a", "b").distinct(), ["a", "b"], "left_anti")
-    more = saved(_confirmed(rest, classes, texts), "links")
+
+    # A block holds two parts of a crowded bucket, or all of any other.
+    parts = F.ceil(F.col("size") / BLOCK)
+    apart = _apart(buckets, roots).withColumn("mine", F.pmod(F.xxhash64("a"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    apart = apart.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "a", "root")
+    apart = apart.join(classes.withColumnRenamed("id", "a"), "a").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    pairs = apart.mapInArrow(_alike_in_blocks, "a long, b long").distinct()
+    more = saved(_confirmed(pairs, classes, texts), "links")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "roots")
 
