@@ -1,0 +1,23 @@
+import pytest
+from pyspark.sql import functions as F
+
+from wearspark.operators.incremental import current_version, replace_table
+from wearspark.plans import loads
+
+
+def test_old_table_stays_until_the_new_one_is_complete(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    replace_table(spark.range(3), path, ["id"])
+    broken = spark.range(5).withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, path, ["id"])
+    assert current_version(spark, path).count() == 3
+    replace_table(spark.range(7), path, ["id"])
+    assert current_version(spark, path).count() == 7
+
+
+def test_full_refresh_equals_a_fresh_build(spark, odd):
+    build, _, _, columns = loads.FACTS["steps"]
+    expected = build(loads.device_landing(spark, odd, ("steps",))).select(*columns)
+    found = loads.steps_full_refresh(spark, odd)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))

@@ -14,6 +14,7 @@ when they are small and splits the partitions of a heavy subject otherwise.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,19 @@ def load_incremental(
 
 
 def replace_table(source: DataFrame, path: str, columns: list[str]) -> None:
-    """Rebuild the table at ``path`` from ``source`` in one overwrite."""
-    source.select(*columns).write.mode("overwrite").parquet(path)
+    """Rebuild the table at ``path`` from ``source`` as a new version beside the old ones.
+
+    ``current_version`` reads the old version until the new one is complete,
+    and after a rebuild that failed.
+    """
+    source.select(*columns).write.parquet(f"{path}/version-{time.time_ns():020d}")
+
+
+def current_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table that ``replace_table`` writes."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
 
 
 def load_partition(
