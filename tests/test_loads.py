@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from wearspark.operators.incremental import current_version, replace_table
+from wearspark.operators.incremental import current_version, load_incremental, loaded, replace_table
 from wearspark.plans import loads
 
 
@@ -21,3 +21,20 @@ def test_full_refresh_equals_a_fresh_build(spark, odd):
     expected = build(loads.device_landing(spark, odd, ("steps",))).select(*columns)
     found = loads.steps_full_refresh(spark, odd)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_stopped_runs_count_for_nothing(spark, tmp_path):
+    path = str(tmp_path / "fact")
+
+    def run(hours, fail=False):
+        rows = spark.range(1, hours + 1).select(F.lit("s").alias("subject_id"), F.col("id").alias("hour"))
+        if fail:
+            last = F.raise_error(F.lit("stopped")).cast("long")
+            rows = rows.withColumn("hour", F.when(F.col("hour") == hours, last).otherwise(F.col("hour")))
+        return load_incremental(spark, rows, path, "hour", F.lit(0), ["subject_id", "hour"])
+
+    for hours, kind in ((3, "create"), (6, "append"), (6, "append")):
+        with pytest.raises(Exception, match="stopped"):
+            run(hours, fail=True)
+        assert run(hours) == kind
+        assert sorted(r["hour"] for r in loaded(spark, path).collect()) == list(range(1, hours + 1))

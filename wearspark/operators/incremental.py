@@ -39,22 +39,34 @@ def above_marks(source: DataFrame, target: DataFrame, time_col: str, floor: Colu
     return joined.filter(F.col(time_col) > F.coalesce(F.col("_mark"), floor)).drop("_mark")
 
 
+def _complete(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """Folders ``kind-*`` under ``path`` whose write has ended, oldest first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in found or ())
+
+
 def load_incremental(
     spark: SparkSession, source: DataFrame, path: str, time_col: str, floor: Column, columns: list[str]
 ) -> str:
-    """One run of an incremental load into the Parquet table at ``path``.
+    """One run of an incremental load into the table at ``path``.
 
-    Returns ``"create"`` for a first build and ``"append"`` otherwise. A
-    rerun of the same source appends nothing, since every row it would add
-    is now at or below its subject's mark.
+    Returns ``"create"`` for a first build and ``"append"`` otherwise. Every
+    run writes a folder of its own, and ``loaded`` reads those that ended. So
+    a run that was stopped half-way counts for nothing, and its rerun adds
+    each row once. A rerun after a complete run appends nothing, since every
+    row it would add is at or below its subject's mark.
     """
-    rows = source.select(*columns)
-    if not table_exists(spark, path):
-        rows.write.mode("errorifexists").parquet(path)
-        return "create"
-    current = spark.read.parquet(path)
-    above_marks(rows, current, time_col, floor).write.mode("append").parquet(path)
-    return "append"
+    rows, first = source.select(*columns), not _complete(spark, path, "run")
+    if not first:
+        rows = above_marks(rows, loaded(spark, path), time_col, floor)
+    rows.write.parquet(f"{path}/run-{time.time_ns():020d}")
+    return "create" if first else "append"
+
+
+def loaded(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the complete runs of ``load_incremental`` into ``path``."""
+    return spark.read.parquet(*_complete(spark, path, "run"))
 
 
 def replace_table(source: DataFrame, path: str, columns: list[str]) -> None:
@@ -68,9 +80,7 @@ def replace_table(source: DataFrame, path: str, columns: list[str]) -> None:
 
 def current_version(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of a table that ``replace_table`` writes."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
-    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
+    return spark.read.parquet(_complete(spark, path, "version")[-1])
 
 
 def load_partition(
