@@ -1,8 +1,12 @@
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from wearspark.operators.incremental import current_version, load_incremental, loaded, replace_table
 from wearspark.plans import loads
+from wearspark.streaming import jobs as streams
 
 
 def test_old_table_stays_until_the_new_one_is_complete(spark, tmp_path):
@@ -38,3 +42,22 @@ def test_stopped_runs_count_for_nothing(spark, tmp_path):
             run(hours, fail=True)
         assert run(hours) == kind
         assert sorted(r["hour"] for r in loaded(spark, path).collect()) == list(range(1, hours + 1))
+
+
+def test_stream_appends_above_the_marks_of_earlier_batches(spark, tmp_path):
+    # Made-up bodies: (wearer, day, {time: steps}), one file and so one batch per list.
+    batches = [
+        [(1, "2023-03-01", {"10:00:00": 5, "10:30:00": 2})],
+        [(1, "2023-03-01", {"09:00:00": 9, "12:00:00": 7}), (2, "2023-01-01", {"08:00:00": 4})],
+        [(2, "2023-03-02", {"08:00:00": 3}), (1, "2023-03-01", {"12:59:00": 8})],
+    ]
+    schema = "run_id bigint, subject_id bigint, record_type string, load_timestamp timestamp, load_date date, load_json string"
+    for k, bodies in enumerate(batches):
+        at, rows = dt.datetime(2023, 3, 3 + k, 20, tzinfo=dt.timezone.utc), []
+        for n, (wearer, day, steps) in enumerate(bodies):
+            dataset = [{"time": t, "value": v} for t, v in steps.items()]
+            body = {"activities-steps": [{"dateTime": day, "value": "0"}], "activities-steps-intraday": {"dataset": dataset}}
+            rows.append((10 * k + n, wearer, "steps", at, at.date(), json.dumps(body)))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "device_landing.parquet"))
+    got = {(r["subject_id"], str(r["recorded_time"]), int(r["num_steps"])) for r in streams.steps_incremental_stream(spark, str(tmp_path)).collect()}
+    assert got == {(1, "2023-03-01 11:00:00", 7), (1, "2023-03-01 13:00:00", 7), (2, "2023-03-02 09:00:00", 3)}
