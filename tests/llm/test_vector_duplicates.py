@@ -25,3 +25,15 @@ def test_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _, _ in odd)
     assert {got[400 + i]["component_id"] for i in range(50)} == {0}
     assert recall(vectors, groups) >= 0.9
+
+
+def test_large_groups_of_different_near_copies_keep_their_links(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=16) + rng.normal(size=(9000, 16)) * 0.08, rng.normal(size=(3000, 16))])
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    true = np.concatenate([(x[a : a + 1000] @ x.T >= 0.98).sum(axis=1) - 1 for a in range(0, len(x), 1000)])
+    rows = vector_groups(vectors).orderBy("vec_id").collect()
+    found = np.array([r["n_links"] for r in rows])
+    assert true.max() > 5000 and (found <= true).all()
+    assert found.sum() >= 0.99 * true.sum(), found.sum() / true.sum()

@@ -1,12 +1,11 @@
-"""Near-duplicate vectors through a navigable graph that is built in pieces.
-
-Vectors are dealt to overlapping clusters. Each cluster gives its members a
-few well-spread neighbours, and a member's lists from all its clusters make
-one list. Every vector is then looked up in its nearest cluster: a greedy walk
-from the middle of the cluster finds its surroundings, and from there the
-search spreads along the graph as long as it meets vectors that are close
-enough. Links are counted where they are found, not listed, so a large group
-of near-copies costs no more output than its members.
+"""Near-duplicate vectors by comparing each with the clusters that can hold its partners.
+
+Every vector is at home in the cluster of its nearest centre, and is compared
+with all vectors that are at home there and in the clusters whose border is
+near enough. So each partner is met in one place, and counts from all places
+add up. Links are counted where they are found, not listed, so a large group
+of near-copies costs no more output than its members; clusters that hold such
+a group are compared in blocks by many tasks.
 """
 
 from __future__ import annotations
@@ -22,22 +21,21 @@ from wearspark.llm.components import connected_components
 from wearspark.llm.scratch import saved
 
 COSINE = 0.98
-#: About so many vectors have a cluster as their nearest, and each vector joins so many clusters.
-CLUSTER, OVERLAP = 400, 4
-#: Neighbours considered and kept per vector and cluster, and how much longer a detour may be than a direct edge.
-CANDIDATES, DEGREE, ALPHA = 40, 16, 1.2
-#: Best vectors that a walk keeps in sight.
-BEAM = 24
-#: At most so many cluster centres; clusters beyond that grow, and tasks cut them again.
-MOST_CENTRES = 1 << 15
-_LARGEST = 8 * CLUSTER * OVERLAP
+#: About so many vectors share a centre, and at most so many centres are drawn.
+CLUSTER, MOST_CENTRES = 2000, 1 << 15
+#: Of centres that are closer than this cosine only one is used, so a group of near-copies is not cut up.
+APART = 0.9
+#: Vectors of a cluster that a task compares with each other at once, about.
+BLOCK = 8192
+#: A partner may lie this many standard deviations of a random direction beyond a border. In up to 9 dimensions that is any partner.
+DEVIATIONS = 3
 
-_SHARD = "label int, dim int, cluster int, home boolean, id long, copies long, v array<double>"
+_PLACED = "label int, dim int, id long, copies long, home int, clusters array<int>, v array<{}>"
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1)
+    return flat.reshape(len(column), -1).astype(np.float64)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -45,83 +43,34 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def pruned_neighbours(x: np.ndarray) -> np.ndarray:
-    """Up to DEGREE neighbours of each unit vector, -1 where there are fewer.
-
-    The nearest candidate is taken and all that lie much nearer to it than to
-    the vector are dropped, again and again, so edges lead in all directions.
-    """
-    n, k = len(x), min(CANDIDATES, len(x) - 1)
-    out = np.full((n, DEGREE), -1)
-    if k < 1:
-        return out
-    for a in range(0, n, 256):
-        near = x[a : a + 256] @ x.T
-        near[np.arange(len(near)), np.arange(a, a + len(near))] = -2
-        pick = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        far = 2 - 2 * np.take_along_axis(near, pick, 1)
-        order = np.argsort(far, axis=1)
-        pick, far = np.take_along_axis(pick, order, 1), np.take_along_axis(far, order, 1)
-        between = 2 - 2 * np.einsum("ikd,ijd->ikj", x[pick], x[pick], optimize=True)
-        open_, rows = np.ones(pick.shape, dtype=bool), np.arange(len(pick))
-        for slot in range(DEGREE):
-            best = open_.argmax(axis=1)
-            some = open_[rows, best]
-            out[a + rows[some], slot] = pick[rows[some], best[some]]
-            open_ &= ALPHA**2 * between[rows, best] > far
-            open_[rows, best] = False
-    return out
-
-
-def walk(x: np.ndarray, graph: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """The BEAM nearest vectors that a greedy walk from the medoid meets, for all queries in step."""
-    medoid = int((x @ x.mean(axis=0)).argmax())
-    rows = np.arange(len(queries))
-    beam = np.full((len(queries), BEAM), -1)
-    score = np.full(beam.shape, -np.inf)
-    done = np.zeros(beam.shape, dtype=bool)
-    beam[:, 0], score[:, 0] = medoid, x[queries] @ x[medoid]
-    while len(rows):
-        open_ = np.where(done[rows] | (beam[rows] < 0), -np.inf, score[rows])
-        best = open_.argmax(axis=1)
-        going = np.isfinite(open_[np.arange(len(rows)), best])
-        rows, best = rows[going], best[going]
-        if not len(rows):
-            break
-        done[rows, best] = True
-        new = graph[beam[rows, best]]
-        known = (new < 0) | (new[:, :, None] == beam[rows][:, None, :]).any(axis=2)
-        near = np.where(known, -np.inf, np.einsum("qd,qkd->qk", x[queries[rows]], x[new], optimize=True))
-        ids, scores = np.hstack([beam[rows], np.where(known, -1, new)]), np.hstack([score[rows], near])
-        seen = np.hstack([done[rows], np.zeros(new.shape, dtype=bool)])
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :BEAM]
-        beam[rows], score[rows], done[rows] = (np.take_along_axis(t, top, 1) for t in (ids, scores, seen))
-    return beam
+def _spread(x: np.ndarray) -> np.ndarray:
+    """Those of some unit vectors, in order, that are not close to an earlier one."""
+    out, n = np.empty_like(x), 0
+    for v in x:
+        if not n or (out[:n] @ v).max() < APART:
+            out[n], n = v, n + 1
+    return out[:n]
 
 
-def close_pairs(x: np.ndarray, graph: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) of different vectors with a cosine of COSINE or more, spreading from each walk's end."""
-    n = len(x)
-
-    def checked(codes: np.ndarray) -> np.ndarray:
-        kept = [c[np.einsum("id,id->i", x[c // n], x[c % n]) >= COSINE] for c in np.array_split(codes, 1 + len(codes) // 65536)]
-        return np.concatenate(kept)
-
-    beam = walk(x, graph, queries)
-    codes = (queries[:, None] * n + beam)[beam >= 0]
-    found = fresh = checked(np.union1d(codes, queries * n + queries))
-    while len(fresh):
-        near = graph[fresh % n]
-        codes = np.unique(((fresh // n)[:, None] * n + near)[near >= 0])
-        fresh = checked(np.setdiff1d(codes, found, assume_unique=True))
-        found = np.union1d(found, fresh)
-    a, b = found // n, found % n
-    return a[a != b], b[a != b]
-
-
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest position that links reach from each position."""
-    root = np.arange(n)
+def clusters_to_visit(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The nearest centre of each unit vector, and all centres in whose cluster it can have partners."""
+    reach = np.sqrt(1 - COSINE**2) / COSINE * min(1, DEVIATIONS / np.sqrt(x.shape[1]))
+    homes, visits = [np.zeros(0, dtype=np.int64)], []
+    for a in range(0, len(x), 1024):
+        near = x[a : a + 1024] @ centres.T
+        home, top = near.argmax(axis=1), near.max(axis=1)
+        # Centres are at most 2 apart.
+        row, c = np.nonzero(near >= top[:, None] - 2 * reach)
+        gap = np.sqrt(((centres[home[row]] - centres[c]) ** 2).sum(axis=1))
+        open_ = top[row] - near[row, c] <= reach * gap
+        row, c = row[open_], c[open_]
+        homes.append(home)
+        visits += np.split(c, np.searchsorted(row, np.arange(1, len(near))))
+    return np.concatenate(homes), visits
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position that each position reaches, given what it reached before and new links."""
     while True:
         low = np.minimum(root[a], root[b])
         new = root.copy()
@@ -133,58 +82,20 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The OVERLAP nearest centres of each unit vector, nearest first."""
-    k = min(OVERLAP, len(centres))
-    out = []
-    for a in range(0, len(x), 1024):
-        near = x[a : a + 1024] @ centres.T
-        pick = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        out.append(np.take_along_axis(pick, np.argsort(-np.take_along_axis(near, pick, 1), axis=1), 1))
-    return np.concatenate(out)
-
-
-def _pieces(x: np.ndarray, home: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A cluster's members and which of them are looked up there; clusters that grew too large are cut again."""
-    if len(x) <= _LARGEST:
-        yield np.arange(len(x)), home
-        return
-    centres = np.linspace(0, len(x) - 1, len(x) // (CLUSTER * OVERLAP)).astype(int)
-    near = _nearest(x, x[centres])
-    for c in range(len(centres)):
-        members = np.flatnonzero((near == c).any(axis=1))
-        yield members, home[members] & (near[members, 0] == c)
-
-
-def _build(table: pa.Table) -> pa.Table:
-    ids, x = table["id"].to_numpy(), _unit(_matrix(table["v"]))
-    rows, lists = [], []
-    for members, _ in _pieces(x, np.zeros(len(x), dtype=bool)):
-        rows += ids[members].tolist()
-        lists += [ids[members[r[r >= 0]]].tolist() for r in pruned_neighbours(x[members])]
-    return pa.table({"id": pa.array(rows, pa.int64()), "near": pa.array(lists, pa.list_(pa.int64()))})
-
-
-def _search(table: pa.Table) -> pa.Table:
-    table = table.sort_by("id")
-    ids, copies, x = table["id"].to_numpy(), table["copies"].to_numpy(), _unit(_matrix(table["v"]))
-    near, home = table["near"].to_pylist(), table["home"].to_numpy()
-    out = []
-    for members, queries in _pieces(x, home):
-        here = ids[members]
-        width = max((len(near[m]) for m in members), default=0)
-        graph = np.full((len(members), max(1, width)), -1)
-        for row, m in enumerate(members):
-            others = np.array(near[m], dtype=np.int64)
-            at = np.minimum(np.searchsorted(here, others), len(here) - 1)
-            at = at[here[at] == others]
-            graph[row, : len(at)] = at
-        a, b = close_pairs(x[members], graph, np.flatnonzero(queries)) if queries.any() else (np.zeros(0, int),) * 2
-        links = np.bincount(a, copies[members][b], len(members)).astype(np.int64)
-        root = _roots(len(members), a, b)
-        keep = queries | (root != np.arange(len(members)))
-        out.append(pa.table({"id": here[keep], "links": links[keep], "root": here[root[keep]]}))
-    return pa.concat_tables(out)
+def _count(table: pa.Table) -> pa.Table:
+    """Links from the vectors of a block that ask to those that are held there."""
+    ids, copies, x = table["id"].to_numpy(), table["copies"].to_numpy().astype(float), _unit(_matrix(table["v"]))
+    asking, held = (np.flatnonzero(table[c].to_numpy()) for c in ("asks", "held"))
+    links, root, partners = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids)), x[held].T
+    for a in range(0, len(asking), 256):
+        rows = asking[a : a + 256]
+        near = (x[rows] @ partners >= COSINE) & (rows[:, None] != held)
+        links[rows] = near @ copies[held]
+        q, p = np.nonzero(near & (root[rows][:, None] != root[held]))
+        if len(q):
+            root = _joined(root, rows[q], held[p])
+    keep = (links > 0) | (root != np.arange(len(ids)))
+    return pa.table({"id": ids[keep], "links": links[keep], "root": ids[root[keep]]})
 
 
 def vector_groups(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -194,8 +105,9 @@ def vector_groups(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddi
     0.98 or more. Vectors that are null, empty, zero or hold a null or
     non-finite number, and those without a label, have no links. Vectors of
     different length are never linked. ``component_id`` is the smallest id that
-    links reach; that vector is kept. The search is approximate: ``recall``
-    measures how many links it finds. Links that it reports are exact.
+    links reach; that vector is kept. In more than 9 dimensions a few links
+    across the borders of clusters can be missed, whatever the size of a
+    group: ``recall`` measures how many are found. Reported links are exact.
     """
     spark = vectors.sparkSession
     given = vectors.select(F.col(id).cast("long").alias("id"), F.col(label).cast("int").alias("label"), F.col(vector).cast("array<double>").alias("v"))
@@ -210,29 +122,38 @@ def vector_groups(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddi
     centres: dict[tuple[int, int], list] = {}
     for row in chosen.to_pylist():
         centres.setdefault((row["label"], row["dim"]), []).append(row["v"])
-    shared = spark.sparkContext.broadcast({k: _unit(np.array(v)) for k, v in centres.items()})
+    shared = spark.sparkContext.broadcast({k: _spread(_unit(np.array(v))) for k, v in centres.items()})
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             kinds = np.stack([table["label"].to_numpy(), table["dim"].to_numpy()], axis=1)
             for kind in set(map(tuple, kinds.tolist())):
                 rows = table.filter(pa.array((kinds == kind).all(axis=1)))
-                # A label without a centre is small, and one cluster.
-                near = _nearest(_unit(_matrix(rows["v"])), shared.value[kind]) if kind in shared.value else np.zeros((len(rows), 1), dtype=int)
-                for k in range(near.shape[1]):
-                    part = rows.append_column("cluster", pa.array(near[:, k], pa.int32())).append_column("home", pa.array([k == 0] * len(rows)))
-                    yield from part.select(["label", "dim", "cluster", "home", "id", "copies", "v"]).combine_chunks().to_batches()
-
-    dealt = saved(classes.select("id", "label", "dim", "copies", "v").mapInArrow(deal, _SHARD), "clusters")
-    lists = dealt.groupBy("label", "dim", "cluster").applyInArrow(_build, "id long, near array<long>")
-    graph = saved(lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
-    found = dealt.join(graph, "id").groupBy("label", "dim", "cluster").applyInArrow(_search, "id long, links long, root long")
-    found = saved(found, "vector-links")
+                x = _unit(_matrix(rows["v"]))
+                # A label without a centre is one cluster.
+                home, visits = clusters_to_visit(x, shared.value.get(kind, x[:1] * 0))
+                rows = rows.append_column("home", pa.array(home, pa.int32())).append_column("clusters", pa.array(visits, pa.list_(pa.int32())))
+                yield from rows.select(["label", "dim", "id", "copies", "home", "clusters", "v"]).combine_chunks().to_batches()
+
+    # Single precision stays so on its way; all sums are in double precision.
+    kind = "float" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "double"
+    short = classes.select("label", "dim", "id", "copies", F.col("v").cast(f"array<{kind}>").alias("v"))
+    placed = saved(short.mapInArrow(place, _PLACED.format(kind)), "clusters")
+    cluster = ["label", "dim", "cluster"]
+    sizes = placed.select("label", "dim", F.explode("clusters").alias("cluster")).groupBy(cluster).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    met = placed.withColumn("cluster", F.explode("clusters")).join(saved(sizes, "cluster-sizes"), cluster)
+    met = met.withColumn("mine", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn("here", F.col("home") == F.col("cluster"))
+    # Block (i, j) compares part j, which asks, with part i of those at home.
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    asks = F.transform(every_part, lambda i: F.struct(i.alias("i"), F.col("mine").alias("j"), F.lit(True).alias("asks"), (F.col("here") & (i == F.col("mine"))).alias("held")))
+    held = F.transform(F.filter(every_part, lambda j: F.col("here") & (j != F.col("mine"))), lambda j: F.struct(F.col("mine").alias("i"), j.alias("j"), F.lit(False).alias("asks"), F.lit(True).alias("held")))
+    blocks = met.select(*cluster, "id", "copies", "v", F.explode(F.concat(asks, held)).alias("block")).select(*cluster, "id", "copies", "v", "block.*")
+    found = saved(blocks.groupBy(*cluster, "i", "j").applyInArrow(_count, "id long, links long, root long"), "vector-links")
     roots = connected_components(found.filter("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    placed = same.join(links.withColumnRenamed("id", "class"), "class").join(roots.withColumnRenamed("id", "class"), "class", "left")
-    placed = saved(placed.select("label", "k1", "k2", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("root", "class").alias("root")), "vector-groups")
+    placed = same.join(links.withColumnRenamed("id", "class"), "class", "left").join(roots.withColumnRenamed("id", "class"), "class", "left")
+    placed = saved(placed.select("label", "k1", "k2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "class").alias("root")), "vector-groups")
 
     keyed = marked.withColumn("label", F.when(F.col("usable"), F.col("label"))).select("id", "label", "k1", "k2")
     out = keyed.join(placed, ["label", "k1", "k2"], "left")
