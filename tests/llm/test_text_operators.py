@@ -152,3 +152,12 @@ def test_repeated_lines_keep_the_first(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: (r["n_lines"], r["repeated"]) for r in repeated_lines.repeated_lines(docs).collect()}
     assert got == {1: (4, []), 2: (2, [1]), 3: (2, [0]), 4: (0, []), 5: (1, []), 6: (2, [0])}
+
+
+def test_repeated_lines_in_any_script(spark):
+    # Made-up lines of random Cyrillic letters and digits, each also with a Latin list mark before it.
+    rng = random.Random(9)
+    lines = ["".join(rng.choice(letters) for _ in range(60)) for letters in ("бвгджзклмнпрстфхцчшщ", "0123456789") for _ in range(20)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"a) {line}" for line in lines))]
+    got = {r["doc_id"]: r["repeated"] for r in repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: list(range(40))}

@@ -1,12 +1,14 @@
 """Drop lines that say nearly the same as an earlier line anywhere in the corpus.
 
-Lines are compared by their character shingles. MinHash signatures from a
-part of the shingles bring similar lines together, the full sets confirm
-them, and one line of each group stays. All steps are column expressions.
+Lines are compared by their character shingles. MinHash signatures bring
+similar lines together, the full sets confirm them, and one line of each group
+stays. All steps are column expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from wearspark.llm.components import connected_components
 from wearspark.llm.scratch import saved
 
 SHINGLE, SIMILARITY = 8, 0.75
-#: Signatures use the shingles that start with these letters, and all if a line has none of them.
-ANCHORS = "aeiou"
+#: Shingles are cut from pieces of a line that start so many characters apart, as finding a place takes longer the further on it is.
+PIECE = 256
 #: A signature has 2 minima in each of 8 bands: lines that share 75% of their shingles meet in one with probability 0.998.
 BIN_BITS, BAND_BITS = 4, 3
 #: Lines that don't match the first of their bucket are compared with the next one left, so many times.
@@ -24,37 +26,41 @@ ROUNDS = 3
 MOST_LINES = 1 << 24
 
 
-def _shingles(line: Column, first: str) -> Column:
-    """Runs of SHINGLE characters that start with ``first``; a shorter line is one."""
-    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=({first}.{{{SHINGLE - 1}}}))"), F.lit(1))
-    return F.when(F.char_length(line) <= SHINGLE, F.array(line)).otherwise(runs)
+def _shingles(line: Column, of: Callable[[Column], Column] = lambda s: s) -> Column:
+    """``of`` each run of SHINGLE characters; a shorter line is one."""
 
+    def runs(piece: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.char_length(piece) - (SHINGLE - 1)), lambda i: of(F.substring(piece, i, SHINGLE)))
 
-def line_bands(line: Column) -> Column:
-    """Band hashes of a line: equal ones mean that the lowest hashes in a part of the hash range are equal."""
-    some = _shingles(line, f"[{ANCHORS}]")
+    starts = F.sequence(F.lit(1), F.char_length(line) - (SHINGLE - 1), F.lit(PIECE))
     # Nested one-element arrays name a value, so that it is computed once.
-    chosen = F.transform(F.array(some), lambda s: F.when(F.size(s) > 0, s).otherwise(_shingles(line, ".")))
-    return F.transform(chosen, _bands)[0]
+    pieces = F.transform(starts, lambda at: F.transform(F.array(F.substring(line, at, PIECE + SHINGLE - 1)), runs)[0])
+    return F.when(F.char_length(line) <= SHINGLE, F.array(of(line))).otherwise(F.flatten(pieces))
+
 
+def _part(h: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(h, 32 - bits)
 
-def _bands(shingles: Column) -> Column:
-    def part(h: Column, bits: int) -> Column:
-        return F.shiftrightunsigned(h, 64 - bits)
+
+def line_minima(line: Column) -> Column:
+    """The lowest shingle hash in each part of the hash range that has one."""
 
     def minima(hashes: Column) -> Column:
         # In signed order, the first hash of each part of the range is its minimum.
-        return F.filter(hashes, lambda h, i: (i == 0) | (part(h, BIN_BITS) != part(F.get(hashes, i - 1), BIN_BITS)))
+        return F.filter(hashes, lambda h, i: (i == 0) | (_part(h, BIN_BITS) != _part(F.get(hashes, i - 1), BIN_BITS)))
+
+    hashes = _shingles(line, lambda s: F.shiftright(F.xxhash64(s), 32).cast("int"))
+    return F.transform(F.array(F.sort_array(hashes)), minima)[0]
 
-    def bands(least: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit((1 << BAND_BITS) - 1)), lambda b: F.xxhash64(b, F.filter(least, lambda h: part(h, BAND_BITS) == b)))
 
-    ordered = F.array(F.sort_array(F.transform(shingles, lambda s: F.xxhash64(s))))
-    return F.transform(F.transform(ordered, minima), bands)[0]
+def line_bands(least: Column) -> Column:
+    """Band hashes from a line's minima: equal ones mean that all minima in a part of the hash range are equal."""
+    bands = F.array_distinct(F.transform(least, lambda h: _part(h, BAND_BITS)))
+    return F.transform(bands, lambda b: F.xxhash64(b, F.filter(least, lambda h: _part(h, BAND_BITS) == b)))
 
 
 def _similar(a: Column, b: Column) -> Column:
-    both = F.array(F.struct(F.array_distinct(_shingles(a, ".")).alias("x"), F.array_distinct(_shingles(b, ".")).alias("y")))
+    both = F.array(F.struct(F.array_distinct(_shingles(a)).alias("x"), F.array_distinct(_shingles(b)).alias("y")))
 
     def enough(s: Column) -> Column:
         shared = F.size(F.array_intersect(s["x"], s["y"]))
@@ -80,8 +86,8 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     first = lines.select("a", "key").groupBy("key").agg(F.min("a").alias("first"), F.count("*").alias("times"))
     first = saved(first, "lines")
     dealt = lines.join(first.select(F.col("first").alias("a")), "a", "left_semi")
-    signed = saved(dealt.select("a", line_bands(F.col("line")).alias("bands")), "line-signatures")
-    dealt = signed.select("a", F.explode("bands").alias("band"))
+    signed = saved(dealt.select("a", line_minima(F.col("line")).alias("least")), "line-signatures")
+    dealt = signed.select("a", F.explode(line_bands(F.col("least"))).alias("band"))
     crowded = dealt.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").select("band")
     left = saved(dealt.join(crowded, "band"), "line-buckets")
     texts = lines.select("a", "line").join(left.select("a").distinct(), "a", "left_semi")
