@@ -161,3 +161,13 @@ def test_repeated_lines_in_any_script(spark):
     rows = [(1, "\n".join(lines)), (2, "\n".join(f"a) {line}" for line in lines))]
     got = {r["doc_id"]: r["repeated"] for r in repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: [], 2: list(range(40))}
+
+
+def test_repeated_lines_with_a_common_phrase(spark):
+    # Made-up lines: all begin alike, but only those that differ in their last letter are near copies.
+    rng = random.Random(10)
+    phrase = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(53))
+    lines = [phrase + chr(0x4E00 + i) + "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7)) for i in range(150)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"{line}x" for line in lines))]
+    got = {r["doc_id"]: r["repeated"] for r in repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == [] and len(got[2]) == 150, (len(got[1]), len(got[2]))

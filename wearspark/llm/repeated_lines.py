@@ -20,8 +20,10 @@ SHINGLE, SIMILARITY = 8, 0.75
 PIECE = 256
 #: A signature has 2 minima in each of 8 bands: lines that share 75% of their shingles meet in one with probability 0.998.
 BIN_BITS, BAND_BITS = 4, 3
-#: Lines that don't match the first of their bucket are compared with the next one left, so many times.
+#: Lines that don't match the first of their bucket are compared with the next one left, so many times, before all that is still apart.
 ROUNDS = 3
+#: Lines of a bucket that meet as many others in one block, about.
+BLOCK = 512
 #: A line's place in the corpus is its document's id times this, plus its number.
 MOST_LINES = 1 << 24
 
@@ -69,6 +71,23 @@ def _similar(a: Column, b: Column) -> Column:
     return F.transform(both, enough)[0]
 
 
+def _apart(buckets: DataFrame, roots: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of lines that share a bucket but no group yet, if their signatures leave a chance.
+
+    Of a signature's minima, similar lines share three in four on average;
+    fewer than one in four is next to impossible.
+    """
+    placed = buckets.join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("parts"))
+    rows = placed.join(split.filter("low < high").select("band", "parts"), "band").join(signed, "a")
+    rows = rows.withColumn("mine", F.pmod(F.xxhash64("a"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    x = rows.select("band", F.col("mine").alias("i"), F.col("other").alias("j"), "a", "root", "least").alias("x")
+    y = rows.select("band", F.col("other").alias("i"), F.col("mine").alias("j"), F.col("a").alias("b"), "root", "least").alias("y")
+    same_block = (F.col("x.band") == F.col("y.band")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.j") == F.col("y.j"))
+    chance = 4 * F.size(F.array_intersect("x.least", "y.least")) >= F.greatest(F.size("x.least"), F.size("y.least"))
+    return x.join(y, same_block & (F.col("a") > F.col("b")) & (F.col("x.root") != F.col("y.root")) & chance).select("a", "b").distinct()
+
+
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_lines`` and ``repeated``, the numbers (from 0) of the lines to drop.
 
@@ -89,19 +108,25 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     signed = saved(dealt.select("a", line_minima(F.col("line")).alias("least")), "line-signatures")
     dealt = signed.select("a", F.explode(line_bands(F.col("least"))).alias("band"))
     crowded = dealt.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").select("band")
-    left = saved(dealt.join(crowded, "band"), "line-buckets")
+    left = buckets = saved(dealt.join(crowded, "band"), "line-buckets")
     texts = lines.select("a", "line").join(left.select("a").distinct(), "a", "left_semi")
     texts = saved(texts, "line-texts")
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        read = pairs.join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
+        return saved(read.filter(_similar(F.col("line"), F.col("other"))).select("a", "b"), "line-links")
+
     links = None
     for _ in range(ROUNDS):
         heads = left.groupBy("band").agg(F.min("a").alias("b"))
         paired = saved(left.join(heads, "band").filter("a <> b"), "line-pairs")
-        pairs = paired.select("a", "b").distinct().join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
-        found = saved(pairs.filter(_similar(F.col("line"), F.col("other"))).select("a", "b"), "line-links")
+        found = similar(paired.select("a", "b").distinct())
         links = found if links is None else links.union(found)
         left = paired.join(found, ["a", "b"], "left_anti").select("band", "a")
     roots = saved(connected_components(links), "line-roots")
+    more = similar(_apart(buckets, roots, signed))
+    if not more.isEmpty():
+        roots = saved(connected_components(links.union(more)), "line-roots")
 
     groups = first.join(roots.select(F.col("id").alias("first"), "root"), "first", "left").select("key", F.coalesce("root", "first").alias("root"), "times", "first")
     dropped = saved(groups.filter("times > 1 or root <> first").select("key", "root"), "line-groups")
