@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import chat_format, decontamination, language, mixing, near_duplicates, repeated_lines, sharding, token_counts, token_store, vector_duplicates
+from wearspark.llm import chat_format, decontamination, language, manifest, mixing, near_duplicates, ngrams, repeated_lines, search, sharding, token_counts, token_store, vector_duplicates
 from wearspark.sources.tables import new_workspace, read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -104,3 +104,44 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of every document that nearly repeat an earlier line of the corpus."""
     return repeated_lines.repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def audited_copies(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Check received copies of documents against a manifest of the originals, by each one's proof."""
+    path = f"{new_workspace(docs.sparkSession, 'manifest')}/tree"
+    manifest.write_manifest(docs, path)
+    proved = manifest.with_proofs(received.select("doc_id", manifest.row_digest().alias("received")), "proof", path)
+    folded = proved.withColumn("folded_root", manifest.fold(F.col("received"), F.col("proof.runs")))
+    return folded.select(
+        "doc_id",
+        "proof.leaf",
+        "proof.subroot",
+        "proof.root",
+        F.sha2(manifest.siblings(F.col("proof.runs")).cast("binary"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("proof.root")).alias("verified"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    path = f"{new_workspace(spark, 'search')}/index"
+    search.write_index(read_table(spark, tables_dir, "documents"), path)
+    return search.search(spark, path, read_table(spark, tables_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model learnt from four fifths of them, so that the rest can test it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = ngrams.train(docs.filter(~held_out), f"{new_workspace(spark, 'ngrams')}/counts")
+    scored = ngrams.with_likelihood(docs, "found", model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("found.tokens").alias("n_tokens"),
+        F.col("found.known").alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("found.unigram_log10").alias("base_score"),
+        F.col("found.log10").alias("score"),
+    )
