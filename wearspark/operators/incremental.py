@@ -39,6 +39,15 @@ def above_marks(source: DataFrame, target: DataFrame, time_col: str, floor: Colu
     return joined.filter(F.col(time_col) > F.coalesce(F.col("_mark"), floor)).drop("_mark")
 
 
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt into ranges of ``columns`` and sorted, so that each file and row group holds a narrow range.
+
+    Readers that filter on the columns then skip most of a table by its
+    statistics. Adaptive execution joins small ranges.
+    """
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def _complete(spark: SparkSession, path: str, kind: str) -> list[str]:
     """Folders ``kind-*`` under ``path`` whose write has ended, oldest first."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{kind}-*/_SUCCESS")
@@ -60,27 +69,40 @@ def load_incremental(
     rows, first = source.select(*columns), not _complete(spark, path, "run")
     if not first:
         rows = above_marks(rows, loaded(spark, path), time_col, floor)
-    rows.write.parquet(f"{path}/run-{time.time_ns():020d}")
+    in_order(rows, KEY, time_col).write.parquet(f"{path}/run-{time.time_ns():020d}")
     return "create" if first else "append"
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` lacks, in ``order``.
+
+    As in ``load_incremental``, each run has a folder of its own that counts
+    once it is complete, so a repeated run stores no row twice.
+    """
+    if _complete(spark, path, "run"):
+        rows = rows.join(loaded(spark, path).select(*keys), keys, "left_anti")
+    in_order(rows, *order).write.parquet(f"{path}/run-{time.time_ns():020d}")
+
+
 def loaded(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the complete runs of ``load_incremental`` into ``path``."""
     return spark.read.parquet(*_complete(spark, path, "run"))
 
 
-def replace_table(source: DataFrame, path: str, columns: list[str]) -> None:
+def replace_table(source: DataFrame, path: str, columns: list[str], order: list[str] | None = None) -> None:
     """Rebuild the table at ``path`` from ``source`` as a new version beside the old ones.
 
     ``current_version`` reads the old version until the new one is complete,
-    and after a rebuild that failed.
+    and after a rebuild that failed. With ``order`` its rows are stored in it.
     """
-    source.select(*columns).write.parquet(f"{path}/version-{time.time_ns():020d}")
+    rows = source.select(*columns)
+    (in_order(rows, *order) if order else rows).write.parquet(f"{path}/version-{time.time_ns():020d}")
 
 
-def current_version(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of a table that ``replace_table`` writes."""
-    return spark.read.parquet(_complete(spark, path, "version")[-1])
+def current_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of a table that ``replace_table`` writes; None before the first."""
+    versions = _complete(spark, path, "version")
+    return spark.read.parquet(versions[-1]) if versions else None
 
 
 def load_partition(

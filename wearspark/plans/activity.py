@@ -187,9 +187,13 @@ def weekly_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days in each wearer's recorded range lacking a good body of a type."""
-    landing = device_landing(spark, tables_dir, ACTIVITY_TYPES)
+    return missing_days_of(device_landing(spark, tables_dir, ACTIVITY_TYPES))
+
+
+def missing_days_of(landing: DataFrame) -> DataFrame:
+    """The missing days of some stored bodies."""
     have = (
-        parse_bodies(landing, ACTIVITY_TYPES)
+        parse_bodies(landing, ACTIVITY_TYPES, light=True)
         .filter(F.col("good") & F.col("recorded_date").isNotNull())
         .select("subject_id", "record_type", "recorded_date")
         .distinct()
