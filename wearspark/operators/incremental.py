@@ -55,6 +55,16 @@ def _complete(spark: SparkSession, path: str, kind: str) -> list[str]:
     return sorted(f.getPath().getParent().toString() for f in found or ())
 
 
+def has_runs(spark: SparkSession, path: str) -> bool:
+    """Whether any run into the table at ``path`` is complete."""
+    return bool(_complete(spark, path, "run"))
+
+
+def write_run(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the table at ``path`` as a run of its own, which ``loaded`` reads once it is complete."""
+    rows.write.parquet(f"{path}/run-{time.time_ns():020d}")
+
+
 def load_incremental(
     spark: SparkSession, source: DataFrame, path: str, time_col: str, floor: Column, columns: list[str]
 ) -> str:
@@ -66,10 +76,10 @@ def load_incremental(
     each row once. A rerun after a complete run appends nothing, since every
     row it would add is at or below its subject's mark.
     """
-    rows, first = source.select(*columns), not _complete(spark, path, "run")
+    rows, first = source.select(*columns), not has_runs(spark, path)
     if not first:
         rows = above_marks(rows, loaded(spark, path), time_col, floor)
-    in_order(rows, KEY, time_col).write.parquet(f"{path}/run-{time.time_ns():020d}")
+    write_run(in_order(rows, KEY, time_col), path)
     return "create" if first else "append"
 
 
@@ -79,9 +89,9 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     As in ``load_incremental``, each run has a folder of its own that counts
     once it is complete, so a repeated run stores no row twice.
     """
-    if _complete(spark, path, "run"):
+    if has_runs(spark, path):
         rows = rows.join(loaded(spark, path).select(*keys), keys, "left_anti")
-    in_order(rows, *order).write.parquet(f"{path}/run-{time.time_ns():020d}")
+    write_run(in_order(rows, *order), path)
 
 
 def loaded(spark: SparkSession, path: str) -> DataFrame:
@@ -105,6 +115,11 @@ def current_version(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1]) if versions else None
 
 
+def partitions(spark: SparkSession, like: DataFrame, path: str, part_col: str) -> DataFrame:
+    """The table that ``load_partition`` writes, with the columns of ``like``; it may have no rows yet."""
+    return spark.read.schema(like.withColumn(part_col, F.lit(None).cast("date")).schema).parquet(path)
+
+
 def load_partition(
     spark: SparkSession,
     source: DataFrame,
@@ -124,8 +139,7 @@ def load_partition(
     """
     rows = source.select(*columns)
     if not first:
-        done = spark.read.parquet(path).filter(F.col(part_col) < F.lit(part_value).cast("date"))
-        rows = above_marks(rows, done, time_col, floor)
+        rows = above_marks(rows, partitions(spark, rows, path, part_col).filter(F.col(part_col) < F.lit(part_value).cast("date")), time_col, floor)
     (
         rows.withColumn(part_col, F.lit(part_value).cast("date"))
         .write.option("partitionOverwriteMode", "dynamic")

@@ -101,7 +101,11 @@ def steps_hourly_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_activity_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All five activity measures side by side per wearer and hour end."""
-    rows = latest_partials(device_landing(spark, tables_dir, ACTIVITY_TYPES), ACTIVITY_TYPES, by_hour=True)
+    return wide_hours(latest_partials(device_landing(spark, tables_dir, ACTIVITY_TYPES), ACTIVITY_TYPES, by_hour=True))
+
+
+def wide_hours(rows: DataFrame) -> DataFrame:
+    """The measures of each wearer and hour side by side, from hourly partials of all types."""
     merged = rows.filter(F.col("recorded_time").isNotNull()).groupBy("subject_id", "recorded_time").agg(
         *merge_aggs(ACTIVITY_TYPES)
     )
@@ -260,7 +264,7 @@ def daily_steps_percentiles_approx(spark: SparkSession, tables_dir: str, accurac
 def active_wearers_daily_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct wearers with a good body loaded, per load date."""
     landing = device_landing(spark, tables_dir, RECORD_TYPES)
-    good = parse_bodies(landing, RECORD_TYPES).filter("good")
+    good = parse_bodies(landing, RECORD_TYPES, light=True).filter("good")
     bodies = good.groupBy(*BODY_KEYS).agg(F.any_value("load_date").alias("load_date"), F.any_value("subject_id").alias("subject_id"))
     return bodies.groupBy("load_date").agg(
         F.approx_count_distinct("subject_id", rsd).alias("active_wearers"),

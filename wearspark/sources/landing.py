@@ -37,6 +37,9 @@ SAMPLE = T.StructType(
 )
 
 
+# Only what finding active minutes needs.
+LEVEL_SAMPLE = T.StructType([T.StructField("time", T.StringType()), T.StructField("level", T.IntegerType())])
+
 # Only what counting and dating bodies needs: sample times and log days.
 LIGHT_SAMPLE = T.StructType([T.StructField("time", T.StringType())])
 LIGHT_SLEEP = [
@@ -47,20 +50,21 @@ LIGHT_SLEEP = [
 ]
 
 
-def _activity_fields(record_type: str, daily_total: bool, light: bool) -> list[T.StructField]:
+def _activity_fields(record_type: str, daily_total: bool, sample: T.StructType) -> list[T.StructField]:
     r = ACTIVITY_RESOURCES[record_type]
     daily = [T.StructField("dateTime", T.StringType())]
     if daily_total and record_type != "heartrate":
         daily.append(T.StructField("value", T.DecimalType(38, 10)))
-    sample = LIGHT_SAMPLE if light else SAMPLE
     return [
         T.StructField(f"activities-{r}", T.ArrayType(T.StructType(daily))),
         T.StructField(f"activities-{r}-intraday", T.StructType([T.StructField("dataset", T.ArrayType(sample))])),
     ]
 
 
-def body_schema(record_types: tuple[str, ...], daily_total: bool = False, light: bool = False) -> T.StructType:
-    """One schema covering the bodies of all ``record_types``.
+def body_schema(
+    record_types: tuple[str, ...], daily_total: bool = False, light: bool = False, sample: T.StructType = SAMPLE
+) -> T.StructType:
+    """One schema covering the bodies of all ``record_types``, with ``sample`` as the fields read of each sample.
 
     ``light`` keeps only sample times and log days, for jobs that classify,
     date or count bodies without reading their values.
@@ -70,7 +74,7 @@ def body_schema(record_types: tuple[str, ...], daily_total: bool = False, light:
         if t == "sleep":
             fields += LIGHT_SLEEP if light else [f for f in SLEEP_BODY.fields if f.name in ("sleep", "summary")]
         else:
-            fields += _activity_fields(t, daily_total, light)
+            fields += _activity_fields(t, daily_total, LIGHT_SAMPLE if light else sample)
     fields += [T.StructField("errors", T.StringType()), T.StructField(CORRUPT, T.StringType())]
     return T.StructType(fields)
 
@@ -87,7 +91,12 @@ def _by_type(record_types: tuple[str, ...], pick) -> Column:
 
 
 def parse_bodies(
-    landing: DataFrame, record_types: tuple[str, ...], daily_total: bool = False, light: bool = False, keep_text: bool = False
+    landing: DataFrame,
+    record_types: tuple[str, ...],
+    daily_total: bool = False,
+    light: bool = False,
+    keep_text: bool = False,
+    sample: T.StructType = SAMPLE,
 ) -> DataFrame:
     """Parse each landing row of ``record_types`` once.
 
@@ -99,7 +108,7 @@ def parse_bodies(
     ``daily_total`` (activity daily value, when asked for), ``sleep`` (the
     array of logs) and ``day_summary`` (sleep day totals).
     """
-    schema = body_schema(record_types, daily_total, light)
+    schema = body_schema(record_types, daily_total, light, sample)
     rows = landing.filter(F.col("record_type").isin(list(record_types)))
     parse = F.from_json("load_json", schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     # The parse sits inside a one-row generator: filters on its fields can
