@@ -171,3 +171,26 @@ def test_repeated_lines_with_a_common_phrase(spark):
     rows = [(1, "\n".join(lines)), (2, "\n".join(f"{line}x" for line in lines))]
     got = {r["doc_id"]: r["repeated"] for r in repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1] == [] and len(got[2]) == 150, (len(got[1]), len(got[2]))
+
+
+def test_large_groups_that_are_nearly_similar_enough(spark):
+    """Documents at about 70% to each other, of which some pairs reach 75%, in several blocks."""
+    rng = random.Random(12)
+    base, rows = prose(120, 8).split(), {}
+    for i in range(700):
+        words = list(base)
+        for k in rng.sample(range(120), rng.choice([3, 4, 5])):
+            words[k] = f"x{rng.randint(0, 9999)}"
+        rows[i] = " ".join(words)
+    docs = spark.createDataFrame([(i, t) for i, t in rows.items()], "doc_id long, text string")
+    sets = {i: {hash(tuple(t.split()[k : k + 5])) for k in range(116)} for i, t in rows.items()}
+    first, left = {}, set(sets)
+    while left:
+        group, todo = set(), [min(left)]
+        while todo:
+            a = todo.pop()
+            near = {b for b in left if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+            left, group, todo = left - near, group | near, todo + list(near)
+        first |= {i: min(group) for i in group}
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()} == first
+    assert len(set(first.values())) > 50

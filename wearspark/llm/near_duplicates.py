@@ -7,14 +7,14 @@ the unlikely ones, and the rest is confirmed on the full shingle sets.
 
 Copies never meet each other pair by pair. Documents with the same shingles
 are one class from the start; inside a band's bucket every class is compared
-with the bucket's first, and only what this leaves in different components is
-compared with each other: sketches in blocks, then the full sets of the pairs
-that look alike.
+with the bucket's first. What this leaves in different components is compared in
+blocks, first by sketches and, where some look alike, by full sets. A block
+tells which components belong together, not which pairs are similar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ REGISTERS, BASE, RATE = 128, 1.001, 20.0
 BANDS = np.concatenate([np.arange(REGISTERS) * step % REGISTERS for step in (1, 3, 5)]).reshape(-1, 6)
 #: Sketches of a bucket that a task compares with each other at once, about.
 BLOCK = 512
+#: Shingles of a bucket that a task compares at once, about.
+BLOCK_SHINGLES = 1 << 20
 #: Pairs are dropped unread if their estimate lies so far below the threshold, over five standard errors.
 MARGIN = 0.2
 
@@ -154,41 +156,91 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFr
     return read.filter(_similar(_shared_shingles("text_a", "text_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
-def _alike(blocks: pa.Table) -> pa.RecordBatch:
-    """Pairs of different components in a block, the block's rows in a run, whose sketches agree often enough to be read."""
-    ids, roots, n = (blocks[c].to_numpy() for c in ("a", "root", "n"))
-    keys = np.stack([blocks[c].to_numpy() for c in ("bucket", "i", "j")])
-    x = _registers(blocks["registers"])
-    found, at, step = [np.zeros((2, 0), dtype=np.int64)], np.arange(len(x)), 1
+_BLOCK_KEYS = ["bucket", "i", "j"]
+
+
+def _alike(rows: pa.Table) -> pa.RecordBatch:
+    """The rows of some blocks whose sketch agrees often enough with that of another component's row in the block."""
+    roots, n = (rows[c].to_numpy() for c in ("root", "n"))
+    keys = np.stack([rows[c].to_numpy() for c in _BLOCK_KEYS])
+    x = _registers(rows["registers"])
+    found, at, step = np.zeros(len(x), dtype=bool), np.arange(len(x)), 1
     while len(at := at[at + step < len(x)]):
         at = at[(keys[:, at] == keys[:, at + step]).all(axis=0)]
         fits = 100 * np.minimum(n[at], n[at + step]) >= SIMILARITY_PERCENT * np.maximum(n[at], n[at + step])
         a = at[fits & (roots[at] != roots[at + step])]
         a = a[(x[a] == x[a + step]).mean(axis=1) >= SIMILARITY_PERCENT / 100 - MARGIN]
-        found.append(np.sort([ids[a], ids[a + step]], axis=0))
+        found[a] = found[a + step] = True
         step += 1
-    b, a = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    return rows.select([*_BLOCK_KEYS, "a"]).filter(pa.array(found)).combine_chunks()
+
+
+def _linked(rows: pa.Table) -> pa.Table:
+    """Compare the full sets of all rows of one block; each row that is linked gets the first row that links reach."""
+    ids, sets = rows["a"].to_numpy(), [np.asarray(x.values) for x in rows["shingles"]]
+    size, owner = np.array([len(x) for x in sets]), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several rows count; a product of 0-1 matrices counts them for all pairs.
+    several = times > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column)
+    owner, column, shared = owner[order], column[order], np.zeros((len(sets), len(sets)))
+    for start in range(0, int(several.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        part = np.zeros((len(sets), 4096), dtype=np.float32)
+        part[owner[a:b], column[a:b] - start] = 1
+        shared += part @ part.T
+    similar = 100 * shared >= SIMILARITY_PERCENT * (size[:, None] + size - shared)
+    label, before = np.arange(len(sets)), None
+    while not np.array_equal(label, before):
+        before, label = label, np.where(similar, label, len(sets)).min(axis=1)
+    far = np.flatnonzero(label < np.arange(len(sets)))
+    return pa.table({"a": ids[far], "b": ids[label[far]]})
+
+
+def _by_block(work: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to runs of whole blocks, in rows sorted by block; a batch's last block waits for the next batch."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            keys = np.stack([table[c].to_numpy() for c in _BLOCK_KEYS])
+            last = int((keys == keys[:, -1:]).all(axis=0).argmax()) if len(table) else 0
+            yield from work(table.slice(0, last)).to_batches()
+            held = table.slice(last)
+        if held is not None:
+            yield from work(held).to_batches()
+
+    return apply
+
+
+@arrow_udf(T.ArrayType(T.LongType()))
+def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([s.view(np.int64) for _, part in chunks(texts) for s in shingle_sets(find_words(part), SHINGLE_WORDS)], pa.list_(pa.int64()))
 
 
-def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply ``_alike`` to rows sorted by block; a batch's last block waits for the next batch."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-        keys = np.stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
-        last = int((keys == keys[:, -1:]).all(axis=0).argmax()) if len(table) else 0
-        yield _alike(table.slice(0, last))
-        held = table.slice(last)
-    if held is not None:
-        yield _alike(held)
+def _linked_in_blocks(apart: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join components within blocks: fewer than the blocks have rows, however many pairs are similar."""
+    sketched = apart.join(classes.withColumnRenamed("id", "a"), "a").repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS)
+    likely = saved(sketched.mapInArrow(_by_block(_alike), "bucket long, i long, j long, a long"), "likely")
+    sets = texts.join(likely.select(F.col("a").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("a"), _shingles("text").alias("shingles"))
+    return likely.join(sets, "a").groupBy(*_BLOCK_KEYS).applyInArrow(_linked, "a long, b long").distinct()
 
 
 def _apart(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows ``(bucket, a, root)`` of the buckets that hold classes of different components."""
-    placed = buckets.select("a", "bucket").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-    return placed.join(split.filter("low < high").select("bucket", "size"), "bucket")
+    """Rows ``(a, root)`` of the buckets that hold classes of different components, dealt into blocks.
+
+    A block holds two parts of a large bucket, or all of any other, so every
+    two rows of a bucket meet in some block.
+    """
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
+    placed = buckets.select("a", "bucket", "n").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), parts.alias("parts"))
+    apart = placed.join(split.filter("low < high").select("bucket", "parts"), "bucket")
+    dealt = apart.withColumn("mine", F.pmod(F.xxhash64("a"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return dealt.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "a", "root")
 
 
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,7 +258,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     same = saved(sets.filter("n > 0").groupBy("n", "k1", "k2").agg(F.min("id").alias("class")), "classes")
     classes = sets.select("id", "n", "registers").join(same.select(F.col("class").alias("id")), "id", "left_semi")
 
-    dealt = classes.select(F.col("id").alias("a"), F.explode(_buckets("registers")).alias("bucket"))
+    dealt = classes.select(F.col("id").alias("a"), "n", F.explode(_buckets("registers")).alias("bucket"))
     crowded = dealt.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
     buckets = saved(dealt.join(crowded, "bucket"), "buckets")
 
@@ -217,13 +269,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     roots = saved(connected_components(links), "roots")
 
-    # A block holds two parts of a crowded bucket, or all of any other.
-    parts = F.ceil(F.col("size") / BLOCK)
-    apart = _apart(buckets, roots).withColumn("mine", F.pmod(F.xxhash64("a"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    apart = apart.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "a", "root")
-    apart = apart.join(classes.withColumnRenamed("id", "a"), "a").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    pairs = apart.mapInArrow(_alike_in_blocks, "a long, b long").distinct()
-    more = saved(_confirmed(pairs, classes, texts), "links")
+    more = saved(_linked_in_blocks(_apart(buckets, roots), classes, texts), "links")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "roots")
 
