@@ -5,6 +5,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wearspark.llm import chat_format, decontamination, language, mixing, near_duplicates, repeated_lines, sharding, token_counts, token_store
@@ -66,7 +67,8 @@ def test_contamination_equals_brute_force(spark, docs, texts):
         want[i] = (len(w), len(hit), sorted(found))
     got = decontamination.with_matches(docs, benchmark, "m").select("doc_id", "m.*").collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in got} == want
-    clean = decontamination.remove_contaminated(docs.withColumnRenamed("_matches", "extra"), benchmark)
+    clean = decontamination.remove_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns and clean.filter("_matches is null").count() == 0
     assert {r["doc_id"] for r in clean.collect()} == {i for i, (n, h, _) in want.items() if not (h and 20 * h >= n)}
 
 
@@ -97,8 +99,13 @@ def test_language_of_unseen_texts(spark):
     rows = [(i, "".join(rng.choice([*parts[k], " "]) for _ in range(80)), k) for i in range(60) for k in parts]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     asked = known.filter("doc_id >= 50").select("text", "lang").union(spark.createDataFrame([(None, "und"), ("12 !", "und"), ("", "und")], "text string, lang string"))
-    found = language.with_language(asked, "found", language.train(known.filter("doc_id < 50"))).select("lang", "found.*").toDF("want", "lang", "score").collect()
+    found = language.with_language(asked, "found", language.train(known.filter("doc_id < 50"))).select(F.col("lang").alias("want"), "found.*").collect()
     assert all(r["want"] == r["lang"] and 0 <= r["score"] <= 1 for r in found)
+    # Neither letters that were never learnt nor letters at random are taken for a known language.
+    rows = [("ka lo mi ka lo", 1), ("привет как дела", 2), ("qxzj wvyf pqgd xjqz", 3), ("12 !", 4), ("schungein ein", 5)]
+    mixed = spark.createDataFrame(rows, "text string, language int")
+    kept = language.keep_recognised(mixed, language.train(known))
+    assert kept.columns == mixed.columns and {r["language"] for r in kept.collect()} == {1, 5}
     nothing = language.train(known.limit(0))
     assert {r[0] for r in language.with_language(asked, "found", nothing).select("found.lang").collect()} == {"und"}
 

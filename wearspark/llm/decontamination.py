@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-from wearspark.llm.scratch import saved
+from wearspark.llm.scratch import new_name, saved
 from wearspark.llm.words import ALPHANUMERIC, Words, chunks, find_words, windows
 
 WINDOW_WORDS = 13
@@ -220,5 +220,6 @@ def contaminated(matches: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **columns: str) -> DataFrame:
     """Documents that are not contaminated, with their own columns."""
-    kept = with_matches(docs, benchmark, "_matches", **columns)
-    return kept.filter(~contaminated(kept["_matches"])).drop("_matches")
+    name = new_name(docs, "matches")
+    kept = with_matches(docs, benchmark, name, **columns)
+    return kept.filter(~contaminated(kept[name])).drop(name)

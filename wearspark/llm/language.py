@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from wearspark.llm.scratch import new_name
 from wearspark.llm.words import chunks, code_points, mix
 
 #: Lengths of the n-grams, and the number of counters that they are hashed to.
 NGRAMS, FEATURES = (1, 2, 3), 1 << 15
+#: Texts are taken apart in pieces of about so many bytes, which bounds a worker's memory.
+CHUNK_BYTES = 1 << 20
 #: At most about so many labelled texts are learnt from, chosen by a hash of the text.
 TRAINING_TEXTS = 50_000
 UNKNOWN = "und"
@@ -40,8 +43,8 @@ def fold_table() -> np.ndarray:
     return out
 
 
-def features(texts: pa.Array, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed n-grams of all texts, the text that each is from, and whether each text has a letter.
+def features(texts: pa.Array, folded: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """Whether each text has a letter, and for each length in turn all hashed n-grams with the text that each is from.
 
     Other characters between letters count as one gap, so digits, marks and
     white space tell nothing but where words end.
@@ -49,21 +52,22 @@ def features(texts: pa.Array, folded: np.ndarray) -> tuple[np.ndarray, np.ndarra
     points, offsets = code_points(texts)
     letters = folded[points]
     sizes = np.diff(offsets)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     lettered = np.bincount(owner[letters > 0], minlength=len(sizes)) > 0
     keep = np.ones(len(letters), dtype=bool)
     keep[1:] = (letters[1:] > 0) | (letters[:-1] > 0)
-    letters, owner = letters[keep].astype(np.uint64), owner[keep]
-    grams, owners = [], []
-    for n in NGRAMS:
-        last = max(0, len(letters) - n + 1)
-        code = np.full(last, n, dtype=np.uint64)
-        for k in range(n):
-            code = (code << np.uint64(21)) ^ (code >> np.uint64(43)) ^ letters[k : k + last]
-        whole = owner[:last] == owner[n - 1 : n - 1 + last]
-        grams.append((mix(code[whole]) % np.uint64(FEATURES)).astype(np.int64))
-        owners.append(owner[:last][whole])
-    return np.concatenate(grams), np.concatenate(owners), lettered
+    letters, owner = letters[keep], owner[keep]
+
+    def grams() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for n in NGRAMS:
+            last = max(0, len(letters) - n + 1)
+            code = np.full(last, n, dtype=np.uint64)
+            for k in range(n):
+                code = (code << np.uint64(21)) ^ (code >> np.uint64(43)) ^ letters[k : k + last]
+            whole = owner[:last] == owner[n - 1 : n - 1 + last]
+            yield (mix(code[whole]) % np.uint64(FEATURES)).astype(np.int32), owner[:last][whole]
+
+    return lettered, grams()
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang") -> Model:
@@ -83,12 +87,13 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> Model:
         rows: dict[str, int] = {}
         for batch in batches:
             names = np.array(batch.column("label").to_pylist(), dtype=object)
-            for at, part in chunks(batch.column("text")):
-                grams, owner, _ = features(part, folded.value)
+            for at, part in chunks(batch.column("text"), CHUNK_BYTES):
                 here = names[at : at + len(part)]
-                for name in set(here):
-                    mine = here == name
-                    counts[name] = counts.get(name, 0) + np.bincount(grams[mine[owner]], minlength=FEATURES)
+                of = {name: here == name for name in set(here)}
+                for grams, owner in features(part, folded.value)[1]:
+                    for name, mine in of.items():
+                        counts[name] = counts.get(name, 0) + np.bincount(grams[mine[owner]], minlength=FEATURES)
+                for name, mine in of.items():
                     rows[name] = rows.get(name, 0) + int(mine.sum())
         for name, count in counts.items():
             seen = np.flatnonzero(count)
@@ -103,47 +108,57 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> Model:
     return Model(languages, np.log(np.maximum(table[-1], 1) / max(1, table[-1].sum())), np.log(smooth / smooth.sum(axis=0)), folded.value)
 
 
-def classify(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its posterior probability."""
-    grams, owner, lettered = features(texts, model.folded)
-    totals = [np.bincount(owner, column[grams], len(texts)) + p for column, p in zip(model.weights.T, model.prior, strict=True)]
-    if not totals:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    total = np.stack(totals)
+def classify(texts: pa.Array, model: Model) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The likeliest language of each text, its posterior probability, and how well it fits.
+
+    The fit is the mean log-probability of the text's n-grams in that language
+    above that of n-grams drawn at random.
+    """
+    lettered, parts = features(texts, model.folded)
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
+    total, count = np.zeros((len(model.languages), len(texts))), np.zeros(len(texts))
+    for grams, owner in parts:
+        count += np.bincount(owner, minlength=len(texts))
+        for k, column in enumerate(model.weights.T):
+            total[k] += np.bincount(owner, column[grams], len(texts))
+    fit = total.max(axis=0) / np.maximum(count, 1) + np.log(FEATURES)
+    total += model.prior[:, None]
     best = total.argmax(axis=0)
     score = 1 / np.exp(total - total.max(axis=0)).sum(axis=0)
-    return [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)], np.where(lettered, score, 0.0)
+    names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)]
+    return names, np.where(lettered, score, 0.0), np.where(lettered, fit, 0.0)
 
 
 def with_language(docs: DataFrame, into: str, model: Model, text: str = "text") -> DataFrame:
-    """Add a struct column ``into`` with the language of each whole text: ``lang`` and ``score``, 0 to 1.
+    """Add a struct column ``into`` with the language of each whole text: ``lang``, ``score`` (0 to 1) and ``fit``.
 
-    Null texts and texts without a letter are ``und`` with score 0. An existing
-    column ``into`` is replaced.
+    Null texts and texts without a letter are ``und`` with score 0. Of equally
+    likely languages the first by name is taken. An existing column ``into`` is
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @arrow_udf("lang string, score double")
+    @arrow_udf("lang string, score double, fit double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         held = Model(*shared.value)
         held = held._replace(weights=np.asfortranarray(held.weights))
         for texts in batches:
-            names, scores = [], [np.zeros(0)]
-            for _, part in chunks(texts):
-                lang, score = classify(part, held)
-                names += lang
-                scores.append(score)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang", "score"])
+            found = [classify(part, held) for _, part in chunks(texts, CHUNK_BYTES)]
+            names = pa.array([name for part in found for name in part[0]], pa.string())
+            numbers = [pa.array(np.concatenate([np.zeros(0), *(part[k] for part in found)])) for k in (1, 2)]
+            yield pa.StructArray.from_arrays([names, *numbers], ["lang", "score", "fit"])
 
     return docs.withColumn(into, identify(F.col(text)))
 
 
 def recognised(found: Column) -> Column:
-    """Whether a text is in a known language, more likely so than not."""
-    return (found["lang"] != UNKNOWN) & (found["score"] >= 0.5)
+    """Whether a text is in a known language: the posterior only tells known languages apart, so its n-grams must also fit."""
+    return (found["lang"] != UNKNOWN) & (found["score"] >= 0.5) & (found["fit"] > 0)
 
 
 def keep_recognised(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Documents in a known language, with their own columns."""
-    found = with_language(docs, "_language", model, text)
-    return found.filter(recognised(found["_language"])).drop("_language")
+    name = new_name(docs, "language")
+    found = with_language(docs, name, model, text)
+    return found.filter(recognised(found[name])).drop(name)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearspark.llm.scratch import saved
+from wearspark.llm.scratch import new_name, saved
 
 #: A histogram level splits a bucket by so many bits of the hash; three levels tell 68 billion buckets apart.
 LEVEL_BITS, LEVELS = 12, 3
@@ -89,6 +89,6 @@ def choose_copies(
 def mix_sources(docs: DataFrame, weights: list[float], id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Documents as the mix takes them: left out, once, or repeated, with their own columns."""
     chosen = choose_copies(docs, weights, word_count(F.col(text)), id, source).filter("copies > 0")
-    chosen = chosen.select(id, F.col("copies").alias("_copies"))
-    repeated = docs.join(chosen, id).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    times = new_name(docs, "copies")
+    chosen = chosen.select(id, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(times))
+    return docs.join(chosen, id).select(*docs.columns)

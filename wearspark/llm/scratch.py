@@ -29,3 +29,11 @@ def drop_saved(df: DataFrame) -> None:
         spark = df.sparkSession
         path = spark._jvm.org.apache.hadoop.fs.Path(place)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name already, so that no column of a user is lost."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
