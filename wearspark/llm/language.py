@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -59,13 +60,15 @@ def features(texts: pa.Array, folded: np.ndarray) -> tuple[np.ndarray, Iterator[
     letters, owner = letters[keep], owner[keep]
 
     def grams() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for n in NGRAMS:
-            last = max(0, len(letters) - n + 1)
+        # Long texts are taken in pieces too; a piece has the starts of its n-grams.
+        for n, start in product(NGRAMS, range(0, len(letters), CHUNK_BYTES)):
+            piece, of = (x[start : start + CHUNK_BYTES + n - 1] for x in (letters, owner))
+            last = max(0, len(piece) - n + 1)
             code = np.full(last, n, dtype=np.uint64)
             for k in range(n):
-                code = (code << np.uint64(21)) ^ (code >> np.uint64(43)) ^ letters[k : k + last]
-            whole = owner[:last] == owner[n - 1 : n - 1 + last]
-            yield (mix(code[whole]) % np.uint64(FEATURES)).astype(np.int32), owner[:last][whole]
+                code = (code << np.uint64(21)) ^ (code >> np.uint64(43)) ^ piece[k : k + last]
+            whole = of[:last] == of[n - 1 : n - 1 + last]
+            yield (mix(code[whole]) % np.uint64(FEATURES)).astype(np.int32), of[:last][whole]
 
     return lettered, grams()
 

@@ -37,7 +37,9 @@ BANDS = np.concatenate([np.arange(REGISTERS) * step % REGISTERS for step in (1,
 #: Sketches of a bucket that a task compares with each other at once, about.
 BLOCK = 512
 #: Shingles of a bucket that a task compares at once, about.
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 18
+#: Different shingles that one matrix product counts.
+COLUMNS = 2048
 #: Pairs are dropped unread if their estimate lies so far below the threshold, over five standard errors.
 MARGIN = 0.2
 
@@ -152,7 +154,9 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFr
     sized = pairs.join(side(classes, "a"), "a").join(side(classes, "b"), "b")
     fits = 100 * F.least("n_a", "n_b") >= SIMILARITY_PERCENT * F.greatest("n_a", "n_b")
     likely = sized.filter(fits).filter(_estimate("registers_a", "registers_b", "n_a", "n_b") >= SIMILARITY_PERCENT / 100 - MARGIN)
-    read = likely.select("a", "b", "n_a", "n_b").join(side(texts, "a"), "a").join(side(texts, "b"), "b")
+    # Stored, so that no task needs workers for sketches and for texts at once.
+    likely = saved(likely.select("a", "b", "n_a", "n_b"), "likely-pairs")
+    read = likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
     return read.filter(_similar(_shared_shingles("text_a", "text_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
@@ -178,16 +182,17 @@ def _alike(rows: pa.Table) -> pa.RecordBatch:
 def _linked(rows: pa.Table) -> pa.Table:
     """Compare the full sets of all rows of one block; each row that is linked gets the first row that links reach."""
     ids, sets = rows["a"].to_numpy(), [np.asarray(x.values) for x in rows["shingles"]]
-    size, owner = np.array([len(x) for x in sets]), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    size = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Only shingles of several rows count; a product of 0-1 matrices counts them for all pairs.
     several = times > 1
     owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
     order = np.argsort(column)
     owner, column, shared = owner[order], column[order], np.zeros((len(sets), len(sets)))
-    for start in range(0, int(several.sum()), 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        part = np.zeros((len(sets), 4096), dtype=np.float32)
+    for start in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((len(sets), COLUMNS), dtype=np.float32)
         part[owner[a:b], column[a:b] - start] = 1
         shared += part @ part.T
     similar = 100 * shared >= SIMILARITY_PERCENT * (size[:, None] + size - shared)
