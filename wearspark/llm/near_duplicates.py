@@ -23,23 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
+from wearspark.llm.blocks import BLOCK_KEYS, SIMILARITY_PERCENT, linked, still_apart
 from wearspark.llm.components import connected_components
 from wearspark.llm.scratch import saved
 from wearspark.llm.words import chunks, find_words, mix, shingle_sets
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 75
 
 #: Registers of a sketch, the base of their spacing, and the rate of the random values.
 REGISTERS, BASE, RATE = 128, 1.001, 20.0
 #: Registers of each band; a register is in three. At 75% similarity two documents miss all bands about once in 100,000 times.
 BANDS = np.concatenate([np.arange(REGISTERS) * step % REGISTERS for step in (1, 3, 5)]).reshape(-1, 6)
-#: Sketches of a bucket that a task compares with each other at once, about.
-BLOCK = 512
-#: Shingles of a bucket that a task compares at once, about.
-BLOCK_SHINGLES = 1 << 18
-#: Different shingles that one matrix product counts.
-COLUMNS = 2048
 #: Pairs are dropped unread if their estimate lies so far below the threshold, over five standard errors.
 MARGIN = 0.2
 
@@ -160,13 +154,10 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFr
     return read.filter(_similar(_shared_shingles("text_a", "text_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
-_BLOCK_KEYS = ["bucket", "i", "j"]
-
-
 def _alike(rows: pa.Table) -> pa.RecordBatch:
     """The rows of some blocks whose sketch agrees often enough with that of another component's row in the block."""
     roots, n = (rows[c].to_numpy() for c in ("root", "n"))
-    keys = np.stack([rows[c].to_numpy() for c in _BLOCK_KEYS])
+    keys = np.stack([rows[c].to_numpy() for c in BLOCK_KEYS])
     x = _registers(rows["registers"])
     found, at, step = np.zeros(len(x), dtype=bool), np.arange(len(x)), 1
     while len(at := at[at + step < len(x)]):
@@ -176,31 +167,7 @@ def _alike(rows: pa.Table) -> pa.RecordBatch:
         a = a[(x[a] == x[a + step]).mean(axis=1) >= SIMILARITY_PERCENT / 100 - MARGIN]
         found[a] = found[a + step] = True
         step += 1
-    return rows.select([*_BLOCK_KEYS, "a"]).filter(pa.array(found)).combine_chunks()
-
-
-def _linked(rows: pa.Table) -> pa.Table:
-    """Compare the full sets of all rows of one block; each row that is linked gets the first row that links reach."""
-    ids, sets = rows["a"].to_numpy(), [np.asarray(x.values) for x in rows["shingles"]]
-    size = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Only shingles of several rows count; a product of 0-1 matrices counts them for all pairs.
-    several = times > 1
-    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
-    order = np.argsort(column)
-    owner, column, shared = owner[order], column[order], np.zeros((len(sets), len(sets)))
-    for start in range(0, int(several.sum()), COLUMNS):
-        a, b = np.searchsorted(column, [start, start + COLUMNS])
-        part = np.zeros((len(sets), COLUMNS), dtype=np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        shared += part @ part.T
-    similar = 100 * shared >= SIMILARITY_PERCENT * (size[:, None] + size - shared)
-    label, before = np.arange(len(sets)), None
-    while not np.array_equal(label, before):
-        before, label = label, np.where(similar, label, len(sets)).min(axis=1)
-    far = np.flatnonzero(label < np.arange(len(sets)))
-    return pa.table({"a": ids[far], "b": ids[label[far]]})
+    return rows.select([*BLOCK_KEYS, "a"]).filter(pa.array(found)).combine_chunks()
 
 
 def _by_block(work: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -210,7 +177,7 @@ def _by_block(work: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.Rec
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-            keys = np.stack([table[c].to_numpy() for c in _BLOCK_KEYS])
+            keys = np.stack([table[c].to_numpy() for c in BLOCK_KEYS])
             last = int((keys == keys[:, -1:]).all(axis=0).argmax()) if len(table) else 0
             yield from work(table.slice(0, last)).to_batches()
             held = table.slice(last)
@@ -228,24 +195,10 @@ def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _linked_in_blocks(apart: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join components within blocks: fewer than the blocks have rows, however many pairs are similar."""
-    sketched = apart.join(classes.withColumnRenamed("id", "a"), "a").repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS)
+    sketched = apart.join(classes.withColumnRenamed("id", "a"), "a").repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS)
     likely = saved(sketched.mapInArrow(_by_block(_alike), "bucket long, i long, j long, a long"), "likely")
     sets = texts.join(likely.select(F.col("a").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("a"), _shingles("text").alias("shingles"))
-    return likely.join(sets, "a").groupBy(*_BLOCK_KEYS).applyInArrow(_linked, "a long, b long").distinct()
-
-
-def _apart(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows ``(a, root)`` of the buckets that hold classes of different components, dealt into blocks.
-
-    A block holds two parts of a large bucket, or all of any other, so every
-    two rows of a bucket meet in some block.
-    """
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
-    placed = buckets.select("a", "bucket", "n").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), parts.alias("parts"))
-    apart = placed.join(split.filter("low < high").select("bucket", "parts"), "bucket")
-    dealt = apart.withColumn("mine", F.pmod(F.xxhash64("a"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return dealt.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "a", "root")
+    return likely.join(sets, "a").groupBy(*BLOCK_KEYS).applyInArrow(linked, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -274,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     roots = saved(connected_components(links), "roots")
 
-    more = saved(_linked_in_blocks(_apart(buckets, roots), classes, texts), "links")
+    more = saved(_linked_in_blocks(still_apart(buckets, roots), classes, texts), "links")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "roots")
 

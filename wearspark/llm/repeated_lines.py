@@ -2,144 +2,153 @@
 
 Lines are compared by their character shingles. MinHash signatures bring
 similar lines together, the full sets confirm them, and one line of each group
-stays. All steps are column expressions.
+stays. Shingles are cut and hashed in array operations per batch, the rest are
+column expressions.
+
+Equal lines are one from the start, under a 64-bit hash of their text. In each
+bucket, every line is compared with the bucket's first. Lines that this leaves
+in different groups are compared in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
+from wearspark.llm.blocks import BLOCK_KEYS, SIMILARITY_PERCENT, linked, still_apart
 from wearspark.llm.components import connected_components
-from wearspark.llm.scratch import saved
-
-SHINGLE, SIMILARITY = 8, 0.75
-#: Shingles are cut from pieces of a line that start so many characters apart, as finding a place takes longer the further on it is.
-PIECE = 256
-#: A signature has 2 minima in each of 8 bands: lines that share 75% of their shingles meet in one with probability 0.998.
-BIN_BITS, BAND_BITS = 4, 3
-#: Lines that don't match the first of their bucket are compared with the next one left, so many times, before all that is still apart.
-ROUNDS = 3
-#: Lines of a bucket that meet as many others in one block, about.
-BLOCK = 512
-#: A line's place in the corpus is its document's id times this, plus its number.
-MOST_LINES = 1 << 24
-
-
-def _shingles(line: Column, of: Callable[[Column], Column] = lambda s: s) -> Column:
-    """``of`` each run of SHINGLE characters; a shorter line is one."""
-
-    def runs(piece: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.char_length(piece) - (SHINGLE - 1)), lambda i: of(F.substring(piece, i, SHINGLE)))
-
-    starts = F.sequence(F.lit(1), F.char_length(line) - (SHINGLE - 1), F.lit(PIECE))
-    # Nested one-element arrays name a value, so that it is computed once.
-    pieces = F.transform(starts, lambda at: F.transform(F.array(F.substring(line, at, PIECE + SHINGLE - 1)), runs)[0])
-    return F.when(F.char_length(line) <= SHINGLE, F.array(of(line))).otherwise(F.flatten(pieces))
-
-
-def _part(h: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(h, 32 - bits)
-
-
-def line_minima(line: Column) -> Column:
-    """The lowest shingle hash in each part of the hash range that has one."""
-
-    def minima(hashes: Column) -> Column:
-        # In signed order, the first hash of each part of the range is its minimum.
-        return F.filter(hashes, lambda h, i: (i == 0) | (_part(h, BIN_BITS) != _part(F.get(hashes, i - 1), BIN_BITS)))
-
-    hashes = _shingles(line, lambda s: F.shiftright(F.xxhash64(s), 32).cast("int"))
-    return F.transform(F.array(F.sort_array(hashes)), minima)[0]
-
-
-def line_bands(least: Column) -> Column:
-    """Band hashes from a line's minima: equal ones mean that all minima in a part of the hash range are equal."""
-    bands = F.array_distinct(F.transform(least, lambda h: _part(h, BAND_BITS)))
-    return F.transform(bands, lambda b: F.xxhash64(b, F.filter(least, lambda h: _part(h, BAND_BITS) == b)))
-
-
-def _similar(a: Column, b: Column) -> Column:
-    both = F.array(F.struct(F.array_distinct(_shingles(a)).alias("x"), F.array_distinct(_shingles(b)).alias("y")))
-
-    def enough(s: Column) -> Column:
-        shared = F.size(F.array_intersect(s["x"], s["y"]))
-        return shared >= SIMILARITY * (F.size(s["x"]) + F.size(s["y"]) - shared)
-
-    return F.transform(both, enough)[0]
-
-
-def _apart(buckets: DataFrame, roots: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of lines that share a bucket but no group yet, if their signatures leave a chance.
-
-    Of a signature's minima, similar lines share three in four on average;
-    fewer than one in four is next to impossible.
-    """
-    placed = buckets.join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("parts"))
-    rows = placed.join(split.filter("low < high").select("band", "parts"), "band").join(signed, "a")
-    rows = rows.withColumn("mine", F.pmod(F.xxhash64("a"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    x = rows.select("band", F.col("mine").alias("i"), F.col("other").alias("j"), "a", "root", "least").alias("x")
-    y = rows.select("band", F.col("other").alias("i"), F.col("mine").alias("j"), F.col("a").alias("b"), "root", "least").alias("y")
-    same_block = (F.col("x.band") == F.col("y.band")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.j") == F.col("y.j"))
-    chance = 4 * F.size(F.array_intersect("x.least", "y.least")) >= F.greatest(F.size("x.least"), F.size("y.least"))
-    return x.join(y, same_block & (F.col("a") > F.col("b")) & (F.col("x.root") != F.col("y.root")) & chance).select("a", "b").distinct()
+from wearspark.llm.scratch import drop_saved, new_name, saved
+from wearspark.llm.words import chunks, code_points, distinct, mix, windows
+
+SHINGLE = 8
+#: A signature has 3 minima in each of 12 bands: lines that share 75% of their shingles meet in one with probability 0.998.
+BANDS, MINIMA = 12, 3
+#: Text that is taken apart at once, in bytes. Arrays of a piece take about 40 times as much.
+PIECE_BYTES = 1 << 20
+#: ASCII white space other than the line feed, which ends a line.
+SPACE = " \t\x0b\x0c\r"
+
+# Odd numbers; the products of a hash with each give the orders of which the minima are taken.
+_FACTORS = (mix(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+def _line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of SHINGLE characters, and where those of each line begin and end; a shorter line is one run. No line may be empty."""
+    points, first = code_points(lines)
+    points, size = mix(points.astype(np.uint64)), np.diff(first)
+    hashes = np.zeros(len(points), dtype=np.uint64)
+    hashes[: max(0, len(points) - SHINGLE + 1)] = windows(points, SHINGLE)
+    for short in range(1, SHINGLE):
+        at = first[:-1][size == short]
+        if len(at):
+            hashes[at] = windows(points[at[:, None] + np.arange(short)].ravel(), short)[::short]
+    return hashes, first[:-1], first[:-1] + np.maximum(size - SHINGLE + 1, 1)
+
+
+@arrow_udf(T.ArrayType(T.LongType()))
+def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A hash for each band of a line's signature: equal ones mean that all minima of the band are equal."""
+    for lines in batches:
+        out = [np.zeros((0, BANDS), dtype=np.uint64)]
+        for _, part in chunks(lines, PIECE_BYTES):
+            hashes, start, end = _line_shingles(part)
+            hashes = np.append((hashes >> np.uint64(32)).astype(np.uint32), np.uint32(0))
+            borders = np.stack([start, end], axis=1).ravel()
+            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(part), 1))
+            for k, factor in enumerate(_FACTORS):
+                # Every second run of the borders lies between two lines' shingles.
+                least = np.minimum.reduceat(hashes * factor, borders)[::2]
+                bands[:, k % BANDS] = mix(bands[:, k % BANDS] * np.uint64(0x9E3779B97F4A7C15) + least + np.uint64(1))
+            out.append(bands)
+        values = np.concatenate(out)
+        yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * BANDS, values.view(np.int64).ravel())
+
+
+def _sets(lines: pa.Array) -> Iterator[np.ndarray]:
+    for _, part in chunks(lines, PIECE_BYTES):
+        hashes, start, end = _line_shingles(part)
+        yield from (distinct(hashes[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True))
+
+
+@arrow_udf(T.ArrayType(T.LongType()))
+def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for lines in batches:
+        yield pa.array([s.view(np.int64) for s in _sets(lines)], pa.list_(pa.int64()))
+
+
+@arrow_udf(T.BooleanType())
+def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for a, b in batches:
+        out = []
+        for x, y in zip(_sets(a), _sets(b), strict=True):
+            both = np.sort(np.concatenate([x, y]))
+            shared = int((both[1:] == both[:-1]).sum())
+            out.append(100 * shared >= SIMILARITY_PERCENT * (len(both) - shared))
+        yield pa.array(out, type=pa.bool_())
+
+
+def _linked_in_blocks(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join groups of lines within blocks."""
+    sets = texts.join(apart.select("a").distinct(), "a", "left_semi").select("a", _shingles("line").alias("shingles"))
+    return apart.join(sets, "a").groupBy(*BLOCK_KEYS).applyInArrow(linked, "a long, b long").distinct()
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_lines`` and ``repeated``, the numbers (from 0) of the lines to drop.
 
-    Lines end with a line feed. A-Z count as a-z, and white space at the ends
-    doesn't count. Lines are alike if they share 75% of their 8-character
-    shingles; groups of lines that are linked so keep their first line, by id
-    and number. Blank lines stay. A null text has no lines. Ids must be whole
-    numbers, each once.
+    Lines end with a line feed. Upper and lower case count as equal, and ASCII
+    white space at the ends doesn't count. Lines are alike if they share 75%
+    of their 8-character shingles; groups of lines that are linked so keep
+    their first line, by id and number. Blank lines stay. A null text has no
+    lines. Ids must be whole numbers, each once.
     """
     given = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    split = F.posexplode(F.split("text", "\n", -1)).alias("no", "line")
-    lines = given.select("id", split).withColumn("line", F.lower(F.trim("line"))).filter("line <> ''")
-    lines = lines.select((F.col("id") * MOST_LINES + F.col("no")).alias("a"), F.xxhash64("line").alias("key"), "line")
-    # Equal lines are one from here on, under the hash of their text.
-    first = lines.select("a", "key").groupBy("key").agg(F.min("a").alias("first"), F.count("*").alias("times"))
-    first = saved(first, "lines")
-    dealt = lines.join(first.select(F.col("first").alias("a")), "a", "left_semi")
-    signed = saved(dealt.select("a", line_minima(F.col("line")).alias("least")), "line-signatures")
-    dealt = signed.select("a", F.explode(line_bands(F.col("least"))).alias("band"))
-    crowded = dealt.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").select("band")
-    left = buckets = saved(dealt.join(crowded, "band"), "line-buckets")
-    texts = lines.select("a", "line").join(left.select("a").distinct(), "a", "left_semi")
-    texts = saved(texts, "line-texts")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        read = pairs.join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
-        return saved(read.filter(_similar(F.col("line"), F.col("other"))).select("a", "b"), "line-links")
-
-    links = None
-    for _ in range(ROUNDS):
-        heads = left.groupBy("band").agg(F.min("a").alias("b"))
-        paired = saved(left.join(heads, "band").filter("a <> b"), "line-pairs")
-        found = similar(paired.select("a", "b").distinct())
-        links = found if links is None else links.union(found)
-        left = paired.join(found, ["a", "b"], "left_anti").select("band", "a")
+    split = given.select("id", F.posexplode(_lines(F.col("text"))).alias("no", "line"))
+    lines = split.withColumn("line", F.lower(F.trim("line", F.lit(SPACE)))).filter("line <> ''")
+    lines = lines.select(F.struct("id", "no").alias("place"), F.xxhash64("line").alias("a"), "line")
+
+    signed = lines.select("place", "a", F.char_length("line").alias("n"), _bands("line").alias("bands"))
+    signed = signed.groupBy("a").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands"))
+    signed = saved(signed, "lines")
+    dealt = signed.select("a", "n", F.explode("bands").alias("bucket"))
+    crowded = dealt.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
+    buckets = saved(dealt.join(crowded, "bucket"), "line-buckets")
+
+    near = signed.join(buckets.select("a").distinct(), "a", "left_semi").select(F.col("first").alias("place"))
+    texts = saved(lines.join(near, "place", "left_semi").select("a", "line"), "line-texts")
+    others = buckets.filter("a <> b")
+    pairs = others.select("a", "b").distinct().join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
+    links = saved(pairs.filter(_similar("line", "other")).select("a", "b"), "line-links")
     roots = saved(connected_components(links), "line-roots")
-    more = similar(_apart(buckets, roots, signed))
+    more = saved(_linked_in_blocks(still_apart(others, roots), texts), "line-links")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "line-roots")
-
-    groups = first.join(roots.select(F.col("id").alias("first"), "root"), "first", "left").select("key", F.coalesce("root", "first").alias("root"), "times", "first")
-    dropped = saved(groups.filter("times > 1 or root <> first").select("key", "root"), "line-groups")
-    gone = lines.select("a", "key").join(dropped, "key").filter("a <> root")
-    gone = gone.select(F.shiftright("a", 24).alias("id"), F.pmod("a", F.lit(MOST_LINES)).cast("int").alias("no"))
-    per_text = gone.groupBy("id").agg(F.array_sort(F.collect_list("no")).alias("repeated"))
-    counted = given.select("id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).cast("long").alias("n_lines"))
+    drop_saved(buckets)
+    drop_saved(texts)
+
+    groups = signed.select("a", "first", "times").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    kept = groups.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).filter("times > 1").drop("times")
+    repeats = saved(groups.select("a", "root").join(kept, "root").select("a", "kept"), "line-groups")
+    gone = lines.select("a", "place").join(repeats, "a").filter("place <> kept")
+    per_text = gone.groupBy("place.id").agg(F.array_sort(F.collect_list("place.no")).alias("repeated"))
+    counted = given.select("id", F.when(F.col("text").isNull(), 0).otherwise(F.size(_lines(F.col("text")))).cast("long").alias("n_lines"))
     out = counted.join(per_text, "id", "left")
     return out.select(F.col("id").alias(id), "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
 
 
 def without_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with their own columns, and texts without the lines that ``repeated_lines`` names."""
-    gone = repeated_lines(docs, id, text).select(id, F.col("repeated").alias("_repeated"))
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_repeated", i))
+    repeated = new_name(docs, "repeated")
+    gone = repeated_lines(docs, id, text).select(id, F.col("repeated").alias(repeated))
+    kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.array_contains(repeated, i))
     return docs.join(gone, id).withColumn(text, F.array_join(kept, "\n")).select(*docs.columns)
