@@ -76,12 +76,6 @@ def _sets(lines: pa.Array) -> Iterator[np.ndarray]:
         yield from (distinct(hashes[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True))
 
 
-@arrow_udf(T.ArrayType(T.LongType()))
-def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lines in batches:
-        yield pa.array([s.view(np.int64) for s in _sets(lines)], pa.list_(pa.int64()))
-
-
 @arrow_udf(T.BooleanType())
 def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for a, b in batches:
@@ -93,10 +87,9 @@ def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(out, type=pa.bool_())
 
 
-def _linked_in_blocks(apart: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that join groups of lines within blocks."""
-    sets = texts.join(apart.select("a").distinct(), "a", "left_semi").select("a", _shingles("line").alias("shingles"))
-    return apart.join(sets, "a").groupBy(*BLOCK_KEYS).applyInArrow(linked, "a long, b long").distinct()
+def _linked_lines(rows: pa.Table) -> pa.Table:
+    sets = pa.array([s.view(np.int64) for s in _sets(rows["line"].combine_chunks())], pa.list_(pa.int64()))
+    return linked(pa.table({"a": rows["a"], "shingles": sets}))
 
 
 def _lines(text: Column) -> Column:
@@ -117,26 +110,33 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     lines = split.withColumn("line", F.lower(F.trim("line", F.lit(SPACE)))).filter("line <> ''")
     lines = lines.select(F.struct("id", "no").alias("place"), F.xxhash64("line").alias("a"), "line")
 
-    signed = lines.select("place", "a", F.char_length("line").alias("n"), _bands("line").alias("bands"))
-    signed = signed.groupBy("a").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands"))
-    signed = saved(signed, "lines")
-    dealt = signed.select("a", "n", F.explode("bands").alias("bucket"))
-    crowded = dealt.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
-    buckets = saved(dealt.join(crowded, "bucket"), "line-buckets")
-
-    near = signed.join(buckets.select("a").distinct(), "a", "left_semi").select(F.col("first").alias("place"))
-    texts = saved(lines.join(near, "place", "left_semi").select("a", "line"), "line-texts")
-    others = buckets.filter("a <> b")
-    pairs = others.select("a", "b").distinct().join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
+    signed = lines.select("place", "a", _bands("line").alias("bands")).groupBy("a")
+    signed = saved(signed.agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("bands").alias("bands")), "signatures")
+    every = saved(signed.select("a", "first", "times"), "lines")
+    # Most buckets hold one line; counting them first keeps these rows out of all else.
+    dealt = signed.select("a", F.explode("bands").alias("bucket"))
+    crowded = dealt.groupBy("bucket").agg(F.count("*").alias("times")).filter("times > 1").select("bucket")
+    members = saved(dealt.join(crowded, "bucket", "left_semi"), "line-members")
+    drop_saved(signed)
+    buckets = members.join(members.groupBy("bucket").agg(F.min("a").alias("b")), "bucket")
+
+    near = every.join(members.select("a").distinct(), "a", "left_semi").select(F.col("first").alias("place"))
+    texts = lines.join(near, "place", "left_semi").select("a", F.char_length("line").alias("n"), "line")
+    texts = saved(texts, "line-texts")
+    others = saved(buckets.filter("a <> b"), "line-buckets")
+    pairs = others.select("a", "b").distinct().join(texts.select("a", "line"), "a")
+    pairs = pairs.join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
     links = saved(pairs.filter(_similar("line", "other")).select("a", "b"), "line-links")
     roots = saved(connected_components(links), "line-roots")
-    more = saved(_linked_in_blocks(still_apart(others, roots), texts), "line-links")
+    # Blocks get the lines themselves, which are an eighth of the size of their shingles.
+    apart = still_apart(others.join(texts.select("a", "n"), "a"), roots).join(texts.select("a", "line"), "a")
+    more = saved(apart.groupBy(*BLOCK_KEYS).applyInArrow(_linked_lines, "a long, b long").distinct(), "line-links")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "line-roots")
-    drop_saved(buckets)
-    drop_saved(texts)
+    for table in (members, texts, others):
+        drop_saved(table)
 
-    groups = signed.select("a", "first", "times").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    groups = every.join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
     kept = groups.groupBy("root").agg(F.min("first").alias("kept"), F.sum("times").alias("times")).filter("times > 1").drop("times")
     repeats = saved(groups.select("a", "root").join(kept, "root").select("a", "kept"), "line-groups")
     gone = lines.select("a", "place").join(repeats, "a").filter("place <> kept")
