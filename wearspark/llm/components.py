@@ -21,24 +21,25 @@ def _hang_smaller(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every id that hangs below another hangs below that one only, and holds none itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("hangs")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("id").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("times")).filter("hangs > 0 and times > 1").count() == 0
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Rows ``(id, root)`` for every id that has a link: root is the smallest id it can reach.
 
     Each round hangs neighbours below the smallest id they know, first the
     larger and then the smaller ones, until all links form stars. The number
     of rounds grows with the logarithm of the number of ids. Rounds are saved
-    in shared storage. Links to oneself are ignored; nulls are not allowed.
+    in shared storage. ``links`` is read several times, so it should be a stored
+    table. Links to oneself are ignored; nulls are not allowed.
     """
-    edges = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct()
-    state = None
-    while True:
-        after = saved(_hang_smaller(_hang_larger(edges)) if state else edges, "components")
-        if state:
-            drop_saved(edges)
-        edges = after
-        new = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if not new[0] or new == state:
-            break
-        state = new
+    given = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b")
+    edges = saved(_hang_smaller(_hang_larger(given)), "components")
+    while not _all_stars(edges):
+        before, edges = edges, saved(_hang_smaller(_hang_larger(edges)), "components")
+        drop_saved(before)
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(roots)

@@ -225,11 +225,11 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     classes = saved(classes.join(near, "id", "left_semi"), "candidates")
     links = saved(_confirmed(buckets.select("a", "b").filter("a <> b").distinct(), classes, texts), "links")
 
-    roots = saved(connected_components(links), "roots")
+    roots = connected_components(links)
 
     more = saved(_linked_in_blocks(still_apart(buckets, roots), classes, texts), "links")
     if not more.isEmpty():
-        roots = saved(connected_components(links.union(more)), "roots")
+        roots = connected_components(roots.union(more), "id", "root")
 
     labels = same.join(roots.withColumnRenamed("id", "class"), "class", "left").select("n", "k1", "k2", F.coalesce("root", "class").alias("root"))
     out = sets.select("id", "n", "k1", "k2").join(saved(labels, "labels"), ["n", "k1", "k2"], "left")

@@ -127,12 +127,12 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     pairs = others.select("a", "b").distinct().join(texts.select("a", "line"), "a")
     pairs = pairs.join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
     links = saved(pairs.filter(_similar("line", "other")).select("a", "b"), "line-links")
-    roots = saved(connected_components(links), "line-roots")
+    roots = connected_components(links)
     # Blocks get the lines themselves, which are an eighth of the size of their shingles.
     apart = still_apart(others.join(texts.select("a", "n"), "a"), roots).join(texts.select("a", "line"), "a")
     more = saved(apart.groupBy(*BLOCK_KEYS).applyInArrow(_linked_lines, "a long, b long").distinct(), "line-links")
     if not more.isEmpty():
-        roots = saved(connected_components(links.union(more)), "line-roots")
+        roots = connected_components(roots.union(more), "id", "root")
     for table in (members, texts, others):
         drop_saved(table)
 
