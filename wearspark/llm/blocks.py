@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY_PERCENT = 75
@@ -22,18 +22,34 @@ COLUMNS = 2048
 BLOCK_KEYS = ["bucket", "i", "j"]
 
 
-def still_apart(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows ``(a, root)`` of the buckets that hold members of different components, dealt into blocks.
+def _parts(rows: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(rows / BLOCK, shingles / BLOCK_SHINGLES))
 
-    A block holds two parts of a large bucket, or all of any other, so every
-    two rows of a bucket meet in some block.
+
+def still_apart(buckets: DataFrame, roots: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold members of different components, dealt into blocks: ``a``, ``root`` and the columns of ``members``.
+
+    A block holds two parts of a bucket. The bucket's largest component is
+    joined already, so its parts meet those of the others but not each other.
+    Every two rows of different components meet in some block.
     """
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
     placed = buckets.select("a", "bucket", "n").join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), parts.alias("parts"))
-    apart = placed.join(split.filter("low < high").select("bucket", "parts"), "bucket")
-    dealt = apart.withColumn("mine", F.pmod(F.xxhash64("a"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return dealt.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "a", "root")
+    sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("times"), F.sum("n").alias("n"))
+    split = sizes.groupBy("bucket").agg(F.max(F.struct("times", "root", "n")).alias("main"), F.sum("times").alias("times"), F.sum("n").alias("n"))
+    split = split.filter("main.times < times").select(
+        "bucket",
+        F.col("main.root").alias("main"),
+        _parts(F.col("main.times"), F.col("main.n")).alias("main_parts"),
+        _parts(F.col("times") - F.col("main.times"), F.col("n") - F.col("main.n")).alias("parts"),
+    )
+    joined, key = F.col("root") == F.col("main"), F.xxhash64("a")
+    # Parts of the largest component are numbered after those of the others.
+    mine = F.when(joined, F.col("parts") + F.pmod(key, "main_parts")).otherwise(F.pmod(key, "parts"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1 + F.when(F.col("joined"), 0).otherwise(F.col("main_parts")))
+    # What is known of a member joins it once for each bucket, before blocks need it several times.
+    apart = placed.join(split, "bucket").withColumn("mine", mine).select("bucket", "a", "root", "mine", "parts", "main_parts", joined.alias("joined")).join(members, "a")
+    dealt = apart.withColumn("other", F.explode(F.filter(met, lambda k: k != F.col("mine"))))
+    return dealt.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "root", *members.columns)
 
 
 def linked(rows: pa.Table) -> pa.Table:

@@ -193,9 +193,9 @@ def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([s.view(np.int64) for _, part in chunks(texts) for s in shingle_sets(find_words(part), SHINGLE_WORDS)], pa.list_(pa.int64()))
 
 
-def _linked_in_blocks(apart: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked_in_blocks(apart: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that join components within blocks: fewer than the blocks have rows, however many pairs are similar."""
-    sketched = apart.join(classes.withColumnRenamed("id", "a"), "a").repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS)
+    sketched = apart.repartition(*BLOCK_KEYS).sortWithinPartitions(*BLOCK_KEYS)
     likely = saved(sketched.mapInArrow(_by_block(_alike), "bucket long, i long, j long, a long"), "likely")
     sets = texts.join(likely.select(F.col("a").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("a"), _shingles("text").alias("shingles"))
     return likely.join(sets, "a").groupBy(*BLOCK_KEYS).applyInArrow(linked, "a long, b long").distinct()
@@ -227,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     roots = connected_components(links)
 
-    more = saved(_linked_in_blocks(still_apart(buckets, roots), classes, texts), "links")
+    more = saved(_linked_in_blocks(still_apart(buckets, roots, classes.withColumnRenamed("id", "a")), texts), "links")
     if not more.isEmpty():
         roots = connected_components(roots.union(more), "id", "root")
 

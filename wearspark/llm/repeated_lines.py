@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     links = saved(pairs.filter(_similar("line", "other")).select("a", "b"), "line-links")
     roots = connected_components(links)
     # Blocks get the lines themselves, which are an eighth of the size of their shingles.
-    apart = still_apart(others.join(texts.select("a", "n"), "a"), roots).join(texts.select("a", "line"), "a")
+    apart = still_apart(others.join(texts.select("a", "n"), "a"), roots, texts.select("a", "line"))
     more = saved(apart.groupBy(*BLOCK_KEYS).applyInArrow(_linked_lines, "a long, b long").distinct(), "line-links")
     if not more.isEmpty():
         roots = connected_components(roots.union(more), "id", "root")
