@@ -201,6 +201,19 @@ def test_stream_equals_batch(spark, root, job):
     assert normalized(stream.select(*batch.columns).collect()) == normalized(batch.collect())
 
 
+def test_median_heartrate_is_found_inside_each_body(spark):
+    def beats(*values):
+        return [{"time": f"10:{m:02d}:00", "value": v} for m, v in enumerate(values)]
+
+    even, odd = _activity("heart", "2023-03-01", beats(90, 60, None, 70, 80)), _activity("heart", "2023-03-02", beats(99, 50, 61))
+    bodies = [(1, 7, "heartrate", _activity("heart", "2023-03-01", beats(200))), (2, 7, "heartrate", even), (2, 7, "heartrate", even)]
+    folder = _landing(spark, [*bodies, (3, 7, "heartrate", odd), (4, 7, "heartrate", _activity("heart", "2023-03-03", []))])
+    found = activity.heartrate_median_daily_approx(spark, folder)
+    assert {(str(r.recorded_date), r.samples, r.median_bpm) for r in found.collect()} == {("2023-03-01", 4, 70), ("2023-03-02", 3, 61)}
+    # Aggregates that keep samples as objects need memory for each group.
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_plans_parse_once_without_python(spark, sf001):
     for job in (activity.steps_hourly, activity.hourly_activity_wide, sleep.sleep_segments):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
