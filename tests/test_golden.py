@@ -189,6 +189,25 @@ def test_answer_pivot_carry_forward(spark):
     assert (plain["b"].breakfast_yday, plain["b"].lunch_yday) == (None, None)
 
 
+def test_survey_load_types_all_extracts_at_once(spark, monkeypatch):
+    # Made-up responses: listed again on the second day, one edited on the third.
+    def row(day, name, submitted, answer):
+        answers = {"q1": {"questionId": "q1", "textAnswers": {"answers": [{"value": answer}]}}}
+        body = {"responseId": name, "createTime": submitted, "lastSubmittedTime": submitted, "answers": answers}
+        return (7, "f", dt.datetime(2023, 3, day, 20, 40, tzinfo=dt.timezone.utc), json.dumps(body))
+
+    rows = [row(2, "a", "2023-03-02T15:00:00Z", "4"), row(3, "a", "2023-03-02T15:00:00Z", "4"), row(4, "a", "2023-03-03T22:00:00Z", "5"), row(4, "b", "2023-03-04T15:00:00Z", "x")]
+    folder = _write(spark, rows, "subject_id bigint, form_id string, fetched_at timestamp, response_json string", "form_responses")
+    spark.createDataFrame(QUESTIONS, "form_id string, question_id string, position int, title string, target_column string").write.parquet(f"{folder}/form_questions.parquet")
+    typed, calls = survey.typed_responses, []
+    monkeypatch.setattr(survey, "typed_responses", lambda *a: calls.append(a) or typed(*a))
+    for _ in range(2):
+        found = survey.survey_daily_etl(spark, folder, f"{folder}/target")
+        assert sorted((r.load_timestamp.day, r.happiness_level or 0) for r in found.collect()) == [(2, 4), (4, 0), (4, 5)]
+    assert len(calls) == 2
+    assert survey.answer_report(spark, f"{folder}/target/answer_report").count() == 1
+
+
 @pytest.mark.parametrize("job", ["steps_hourly", "heartrate_hourly", "sleep_segments"])
 def test_stream_equals_batch(spark, root, job):
     from tests.compare import normalized
