@@ -189,6 +189,16 @@ def test_answer_pivot_carry_forward(spark):
     assert (plain["b"].breakfast_yday, plain["b"].lunch_yday) == (None, None)
 
 
+def test_landing_moves_only_bodies_stored_more_than_once(spark):
+    steps = _activity("steps", "2023-03-01", [{"time": "10:00:00", "value": 3}])
+    bodies = spark.read.parquet(_landing(spark, [(1, 7, "steps", steps), (2, 7, "steps", steps), (2, 7, "steps", steps), (3, 7, "steps", "{")]) + "/device_landing.parquet")
+    landed, quarantined = ingest.land_validated(bodies, tempfile.mkdtemp(prefix="golden-"))
+    assert sorted(r.run_id for r in spark.read.parquet(landed).collect()) == [1, 2]
+    assert [r.run_id for r in spark.read.parquet(quarantined).collect()] == [3]
+    plan = ingest.without_copies(bodies, ("steps",))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "strategy=broadcast" in plan
+
+
 def test_survey_load_types_all_extracts_at_once(spark, monkeypatch):
     # Made-up responses: listed again on the second day, one edited on the third.
     def row(day, name, submitted, answer):
