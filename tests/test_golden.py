@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
 from decimal import Decimal
 
@@ -199,6 +200,20 @@ def test_landing_moves_only_bodies_stored_more_than_once(spark):
     assert "LeftAnti" in plan and "strategy=broadcast" in plan
 
 
+def test_landing_stream_takes_many_files_in_few_batches(spark, monkeypatch):
+    from wearspark.streaming import jobs as streams
+
+    steps = _activity("steps", "2023-03-01", [{"time": "10:00:00", "value": 3}])
+    folder = _landing(spark, [(1, 7, "steps", steps), (1, 7, "steps", steps), (2, 7, "steps", "{")])
+    bodies = spark.read.parquet(f"{folder}/device_landing.parquet").collect()
+    for _ in range(3):
+        spark.createDataFrame(bodies, LANDING).coalesce(1).write.mode("append").parquet(f"{folder}/device_landing.parquet")
+    monkeypatch.setattr(streams, "LANDING_BATCHES", 2)
+    found = streams.landing_validation_stream(spark, folder, f"{folder}/target").collect()
+    assert sorted((r.run_id, r.status) for r in found) == [(1, "ok"), (2, "invalid_json")]
+    assert len([f for f in os.listdir(f"{folder}/target/checkpoint/commits") if f.isdigit()]) == 2
+
+
 def test_survey_load_types_all_extracts_at_once(spark, monkeypatch):
     # Made-up responses: listed again on the second day, one edited on the third.
     def row(day, name, submitted, answer):
