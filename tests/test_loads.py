@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wearspark.operators.incremental import current_version, load_incremental, loaded, replace_table
 from wearspark.plans import loads
+from wearspark.sources.landing import apart_by_type
 from wearspark.streaming import jobs as streams
 
 
@@ -61,3 +62,22 @@ def test_stream_appends_above_the_marks_of_earlier_batches(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "device_landing.parquet"))
     got = {(r["subject_id"], str(r["recorded_time"]), int(r["num_steps"])) for r in streams.steps_incremental_stream(spark, str(tmp_path)).collect()}
     assert got == {(1, "2023-03-01 11:00:00", 7), (1, "2023-03-01 13:00:00", 7), (2, "2023-03-02 09:00:00", 3)}
+
+
+def test_each_body_is_loaded_once_and_read_with_its_own_type_alone(spark, odd, tmp_path, monkeypatch):
+    given, load_fact = [], loads.load_fact
+
+    def counted(spark, fact, landing, path):
+        given.append(landing.count())
+        return load_fact(spark, fact, landing, path)
+
+    monkeypatch.setattr(loads, "load_fact", counted)
+    landing = loads.device_landing(spark, odd)
+    apart = apart_by_type(landing, str(tmp_path / "bodies"))
+    build, time_col, floor, columns = loads.FACTS["steps"]
+    path = str(tmp_path / "fact")
+    for bodies in (landing.filter(F.col("load_date") < F.lit(loads.CUTOVER_DATE).cast("date")), landing):
+        load_incremental(spark, build(bodies), path, time_col, floor(), columns)
+    assert sorted(map(str, loads.two_runs(spark, apart, "steps").collect())) == sorted(map(str, loaded(spark, path).collect()))
+    assert len(given) == 2 and all(given) and sum(given) == landing.count()
+    assert spark.read.parquet(str(tmp_path / "bodies" / "record_type=steps")).count() == landing.filter("record_type = 'steps'").count()
