@@ -73,6 +73,15 @@ def test_likelihoods_equal_plain_counts(spark, tmp_path, monkeypatch, file_token
         assert sum(chance(a, b) for b in [*words, "never"]) == pytest.approx(1)
 
 
+def test_many_words_are_dealt_over_tasks(spark, tmp_path):
+    # Made-up texts of 1,000 words each, none of them twice.
+    docs = spark.range(1500).selectExpr("array_join(transform(sequence(1000 * id, 1000 * id + 999), x -> concat('w', x)), ' ') as text")
+    model = ngrams.train(docs, str(tmp_path / "counts"))
+    assert model.words == 1_500_001 and max(model.word_sizes) < 1 << 20
+    likely = ngrams.with_likelihood(docs.limit(3), "found", model).select("found.*").collect()
+    assert [(r["tokens"], r["known"]) for r in likely] == [(1001, 1001)] * 3
+
+
 def test_nothing_learnt(spark, tmp_path):
     docs = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     model = ngrams.train(docs.limit(0), str(tmp_path / "counts"))

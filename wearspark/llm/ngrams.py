@@ -22,10 +22,12 @@ from pyspark.sql.functions import arrow_udf
 from wearspark.llm.scratch import saved
 from wearspark.llm.words import chunks, find_words, mix
 
-#: A file holds the pairs of about so many tokens, and a task counts so many tokens before it passes its counts on.
-FILE_TOKENS, TASK_TOKENS = 1 << 23, 1 << 22
-#: So many bytes of text are scored at a time.
-SCORED_BYTES = 2 << 20
+#: A file holds about so many different words, or the pairs of so many tokens. A task makes each in memory.
+FILE_WORDS, FILE_TOKENS = 1 << 20, 1 << 22
+#: A task counts the pairs of so many tokens before it passes its counts on.
+TASK_TOKENS = 1 << 20
+#: So many bytes of text are counted, or scored, at a time.
+COUNTED_BYTES, SCORED_BYTES = 1 << 20, 2 << 20
 #: Stands for the end of a text; no word has this hash in practice.
 END = np.uint64(0x9D39247E33776D41)
 
@@ -168,7 +170,7 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> Model:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in chunks(batch.column("text")):
+            for _, part in chunks(batch.column("text"), COUNTED_BYTES):
                 words, n = np.unique(_sequences(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -178,7 +180,7 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> Model:
         raise ValueError("more than 2**32 different words")
     if not tokens:
         return Model(folder, 0, [], 0, [0] * 5, [0] * 5)
-    files = different // FILE_TOKENS + 1
+    files = different // FILE_WORDS + 1
 
     def store_words(rows: pa.Table) -> pa.Table:
         hashes, n = _summed(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy())
@@ -214,7 +216,7 @@ def _count_pairs(texts: DataFrame, model: Model) -> tuple[list[int], list[int]]:
         held: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            for _, part in chunks(batch.column("text")):
+            for _, part in chunks(batch.column("text"), COUNTED_BYTES):
                 hashes, first = _sequences(part)
                 words = _numbers(model, hashes)[0]
                 held.append((_pairs(words, first, model.words).astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64))
