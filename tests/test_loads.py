@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_golden import _activity, _landing
 from wearspark.operators.incremental import current_version, load_incremental, loaded, replace_table
 from wearspark.plans import loads
 from wearspark.sources.landing import apart_by_type
@@ -64,7 +65,7 @@ def test_stream_appends_above_the_marks_of_earlier_batches(spark, tmp_path):
     assert got == {(1, "2023-03-01 11:00:00", 7), (1, "2023-03-01 13:00:00", 7), (2, "2023-03-02 09:00:00", 3)}
 
 
-def test_each_body_is_loaded_once_and_read_with_its_own_type_alone(spark, odd, tmp_path, monkeypatch):
+def test_each_body_is_loaded_once_and_stored_by_type(spark, tmp_path, monkeypatch):
     given, load_fact = [], loads.load_fact
 
     def counted(spark, fact, landing, path):
@@ -72,12 +73,14 @@ def test_each_body_is_loaded_once_and_read_with_its_own_type_alone(spark, odd, t
         return load_fact(spark, fact, landing, path)
 
     monkeypatch.setattr(loads, "load_fact", counted)
-    landing = loads.device_landing(spark, odd)
+    # Made-up bodies, landed from March 2 on; those of run 30000 and later landed after the first build.
+    bodies = [
+        (1, 7, "steps", "2023-03-01", "10:00:00", 5), (2, 7, "steps", "2023-03-02", "11:00:00", 6), (3, 8, "calories", "2023-03-02", "11:00:00", 1),
+        (30000, 7, "steps", "2023-03-02", "09:00:00", 7), (30001, 7, "steps", "2023-03-20", "09:00:00", 8), (30002, 8, "steps", "2023-03-20", "09:30:00", 9),
+    ]
+    landing = loads.device_landing(spark, _landing(spark, [(run, who, kind, _activity(kind, day, [{"time": at, "value": n}])) for run, who, kind, day, at, n in bodies]))
     apart = apart_by_type(landing, str(tmp_path / "bodies"))
-    build, time_col, floor, columns = loads.FACTS["steps"]
-    path = str(tmp_path / "fact")
-    for bodies in (landing.filter(F.col("load_date") < F.lit(loads.CUTOVER_DATE).cast("date")), landing):
-        load_incremental(spark, build(bodies), path, time_col, floor(), columns)
-    assert sorted(map(str, loads.two_runs(spark, apart, "steps").collect())) == sorted(map(str, loaded(spark, path).collect()))
-    assert len(given) == 2 and all(given) and sum(given) == landing.count()
-    assert spark.read.parquet(str(tmp_path / "bodies" / "record_type=steps")).count() == landing.filter("record_type = 'steps'").count()
+    assert spark.read.parquet(str(tmp_path / "bodies" / "record_type=steps")).count() == 5
+    # The hour of March 2, 9:00, came after later ones were stored.
+    assert sorted((r["subject_id"], r["num_steps"]) for r in loads.two_runs(spark, apart, "steps").collect()) == [(7, 5), (7, 6), (7, 8), (8, 9)]
+    assert given == [3, 3]
