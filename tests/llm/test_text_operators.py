@@ -72,6 +72,24 @@ def test_contamination_equals_brute_force(spark, docs, texts):
     assert {r["doc_id"] for r in clean.collect()} == {i for i, (n, h, _) in want.items() if not (h and 20 * h >= n)}
 
 
+
+def test_contamination_needs_one_python_worker_a_task(spark, monkeypatch):
+    # Made-up passages: the second begins inside the first, so that their runs overlap.
+    words = [f"w{i}" for i in range(40)]
+    items = [" ".join(words[:20]), " ".join(words[10:30]), " ".join(words[34:])]
+    docs = spark.createDataFrame([(1, "x " + " ".join(words)), (2, "nothing of it"), (3, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.with_matches(docs, benchmark, "m")
+    for frame in (found, decontamination.remove_contaminated(docs, benchmark)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1, plan
+    want = [(1, 41, 36, 30, [0, 1, 2]), (2, 3, 0, 0, []), (3, 0, 0, 0, [])]
+    assert sorted(map(tuple, found.select("doc_id", "m.*").collect())) == want
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 50)
+    parts = decontamination.with_matches(docs, benchmark, "m").select("doc_id", "m.*")
+    assert sorted(map(tuple, parts.collect())) == want
+
+
 def test_token_counts_equal_the_library(docs, texts):
     definition = token_store.tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(definition)

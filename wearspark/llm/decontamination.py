@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from wearspark.llm.scratch import new_name, saved
@@ -28,11 +27,6 @@ BLOCK_BYTES = 16 << 20
 #: Training suffixes are sorted only if so many of their first words begin a benchmark suffix.
 ANCHOR_WORDS = 4
 
-MATCHES = T.StructType().add("n_words", "long").add("n_hit", "long").add("longest_hit", "long").add("item_ids", T.ArrayType(T.LongType()))
-_ARROW = pa.struct(
-    [("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest_hit", pa.int64()), ("item_ids", pa.list_(pa.int64()))]
-)
-
 
 class Suffixes(NamedTuple):
     """Benchmark windows: a row of word hashes each (0 after its end), its length, and the items that have it."""
@@ -132,16 +126,6 @@ def match_texts(texts: pa.Array, wanted: Suffixes) -> list[tuple[int, list[tuple
     return list(zip(sizes.tolist(), runs, items, strict=True))
 
 
-def _joined(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(runs):
-        if out and a < out[-1][1]:
-            out[-1] = (out[-1][0], max(b, out[-1][1]))
-        else:
-            out.append((a, b))
-    return out
-
-
 _FOUND = "n_words long, runs array<struct<a:long,b:long>>, item_ids array<long>"
 _FOUND_ARROW = pa.struct(
     [
@@ -168,20 +152,19 @@ def _finder(spark, block: pa.Table, window: int):
     return find
 
 
-@arrow_udf(MATCHES)
-def _summary(found: pa.Array) -> pa.Array:
-    out = []
-    for blocks in found.to_pylist():
-        runs = _joined([(r["a"], r["b"]) for x in blocks for r in x["runs"]])
-        out.append(
-            {
-                "n_words": blocks[0]["n_words"],
-                "n_hit": sum(b - a for a, b in runs),
-                "longest_hit": max((b - a for a, b in runs), default=0),
-                "item_ids": sorted({i for x in blocks for i in x["item_ids"]}),
-            }
-        )
-    return pa.array(out, type=_ARROW)
+def _summary(found: Column) -> Column:
+    """What all blocks found in a text. Column functions alone, so that a task needs no second Python worker for it."""
+    empty = F.struct(*(F.lit(0).cast("long").alias(c) for c in ("a", "b", "hit", "longest")))
+
+    def add(run: Column, to: Column) -> Column:
+        start = F.when(to["a"] < run["b"], run["a"]).otherwise(to["a"])
+        end = F.greatest(run["b"], to["b"])
+        hit = run["hit"] + F.greatest(F.lit(0).cast("long"), to["b"] - F.greatest(to["a"], run["b"]))
+        return F.struct(start.alias("a"), end.alias("b"), hit.alias("hit"), F.greatest(run["longest"], end - start).alias("longest"))
+
+    joined = F.aggregate(F.array_sort(F.flatten(found["runs"])), empty, add)
+    items = F.array_sort(F.array_distinct(F.flatten(found["item_ids"])))
+    return F.struct(found[0]["n_words"].alias("n_words"), joined["hit"].alias("n_hit"), joined["longest"].alias("longest_hit"), items.alias("item_ids"))
 
 
 def with_matches(

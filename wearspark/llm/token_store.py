@@ -24,6 +24,8 @@ from wearspark.llm.word_cache import WordCache
 from wearspark.llm.words import chunks, find_words, mix
 
 BLOCK_TOKENS = 1 << 20
+#: Text that is encoded at once, in bytes. Arrays of a piece take about 20 times as much.
+PIECE_BYTES = 1 << 20
 #: A level of the hash has so many places per key that is still without one.
 _SPACE = 1.6
 
@@ -164,7 +166,7 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int,
             kept = shared.value
             encoder = kept.get("encoder") or kept.setdefault("encoder", Encoder(kept["definition"]))
             ids = batch.column("id").to_pylist()
-            for at, texts in chunks(batch.column("text")):
+            for at, texts in chunks(batch.column("text"), PIECE_BYTES):
                 for key, row in zip(ids[at : at + len(texts)], encoder.encode(texts), strict=True):
                     keys.append(key)
                     rows.append(np.append(row, np.uint32(end_id)))
