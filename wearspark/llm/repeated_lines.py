@@ -2,100 +2,128 @@
 
 Lines are compared by their character shingles. MinHash signatures bring
 similar lines together, the full sets confirm them, and one line of each group
-stays. Shingles are cut and hashed in array operations per batch, the rest are
-column expressions.
+stays. All steps are column expressions.
 
 Equal lines are one from the start, under a 64-bit hash of their text. In each
 bucket, every line is compared with the bucket's first. Lines that this leaves
-in different groups are compared in blocks.
+in different groups are compared in blocks, first by their signatures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import arrow_udf
 
-from wearspark.llm.blocks import BLOCK_KEYS, SIMILARITY_PERCENT, linked, still_apart
+from wearspark.llm.blocks import BLOCK_KEYS, SIMILARITY_PERCENT, still_apart
 from wearspark.llm.components import connected_components
 from wearspark.llm.scratch import drop_saved, new_name, saved
-from wearspark.llm.words import chunks, code_points, distinct, mix, windows
 
 SHINGLE = 8
-#: A signature has 3 minima in each of 12 bands: lines that share 75% of their shingles meet in one with probability 0.998.
-BANDS, MINIMA = 12, 3
-#: Text that is taken apart at once, in bytes. Arrays of a piece take about 40 times as much.
-PIECE_BYTES = 1 << 20
+#: A signature has the least hash in each of so many parts of the hash range, as a power of two: of pairs of words, and of shingles.
+WORD_BITS, SHINGLE_BITS = 4, 5
+#: Minima next to each other that two lines must share to meet.
+WORD_MINIMA, SHINGLE_MINIMA = 2, 3
+#: Lines with fewer minima of word pairs, or longer words on average, are not signed by words.
+LEAST_MINIMA, LONGEST_WORDS = 7, 18
+#: Lines with as many minima of word pairs and words as short are not signed by shingles. Lines between these limits have both.
+MANY_MINIMA, SHORT_WORDS = 11, 12
 #: ASCII white space other than the line feed, which ends a line.
 SPACE = " \t\x0b\x0c\r"
 
-# Odd numbers; the products of a hash with each give the orders of which the minima are taken.
-_FACTORS = (mix(np.arange(1, BANDS * MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-
-
-def _line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of SHINGLE characters, and where those of each line begin and end; a shorter line is one run. No line may be empty."""
-    points, first = code_points(lines)
-    points, size = mix(points.astype(np.uint64)), np.diff(first)
-    hashes = np.zeros(len(points), dtype=np.uint64)
-    hashes[: max(0, len(points) - SHINGLE + 1)] = windows(points, SHINGLE)
-    for short in range(1, SHINGLE):
-        at = first[:-1][size == short]
-        if len(at):
-            hashes[at] = windows(points[at[:, None] + np.arange(short)].ravel(), short)[::short]
-    return hashes, first[:-1], first[:-1] + np.maximum(size - SHINGLE + 1, 1)
-
-
-@arrow_udf(T.ArrayType(T.LongType()))
-def _bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A hash for each band of a line's signature: equal ones mean that all minima of the band are equal."""
-    for lines in batches:
-        out = [np.zeros((0, BANDS), dtype=np.uint64)]
-        for _, part in chunks(lines, PIECE_BYTES):
-            hashes, start, end = _line_shingles(part)
-            hashes = np.append((hashes >> np.uint64(32)).astype(np.uint32), np.uint32(0))
-            borders = np.stack([start, end], axis=1).ravel()
-            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(part), 1))
-            for k, factor in enumerate(_FACTORS):
-                # Every second run of the borders lies between two lines' shingles.
-                least = np.minimum.reduceat(hashes * factor, borders)[::2]
-                bands[:, k % BANDS] = mix(bands[:, k % BANDS] * np.uint64(0x9E3779B97F4A7C15) + least + np.uint64(1))
-            out.append(bands)
-        values = np.concatenate(out)
-        yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * BANDS, values.view(np.int64).ravel())
-
-
-def _sets(lines: pa.Array) -> Iterator[np.ndarray]:
-    for _, part in chunks(lines, PIECE_BYTES):
-        hashes, start, end = _line_shingles(part)
-        yield from (distinct(hashes[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True))
-
-
-@arrow_udf(T.BooleanType())
-def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for a, b in batches:
-        out = []
-        for x, y in zip(_sets(a), _sets(b), strict=True):
-            both = np.sort(np.concatenate([x, y]))
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= SIMILARITY_PERCENT * (len(both) - shared))
-        yield pa.array(out, type=pa.bool_())
-
-
-def _linked_lines(rows: pa.Table) -> pa.Table:
-    sets = pa.array([s.view(np.int64) for s in _sets(rows["line"].combine_chunks())], pa.list_(pa.int64()))
-    return linked(pa.table({"a": rows["a"], "shingles": sets}))
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shingles(line: Column) -> Column:
+    """All runs of SHINGLE characters; a shorter line is one run."""
+    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.char_length(line) <= SHINGLE, F.array(line)).otherwise(runs)
+
+
+def _minima(hashes: Column, bits: int) -> Column:
+    """The least hash in each part of the hash range that has one."""
+
+    def first_of_part(h: Column, before: Column) -> Column:
+        # Hashes of one part have the same highest bits; the first hash has none before it.
+        return F.coalesce(F.shiftrightunsigned(h.bitwiseXOR(before), 32 - bits), F.lit(1)) != 0
+
+    return _with(F.sort_array(hashes), lambda hs: F.filter(hs, lambda h, i: first_of_part(h, F.get(hs, i - 1))))
+
+
+def _hash(*of: Column) -> Column:
+    return F.shiftright(F.xxhash64(*of), 32).cast("int")
+
+
+def _word_minima(line: Column) -> Column:
+    def pairs(words: Column) -> Column:
+        return F.transform(words, lambda word, i: _hash(word, F.get(words, i + 1)))
+
+    return _minima(_with(F.split(line, " "), pairs), WORD_BITS)
+
+
+def _buckets(minima: Column, together: int) -> Column:
+    """A hash for each run of so many minima; the first follow the last."""
+
+    def runs(least: Column) -> Column:
+        return F.transform(least, lambda h, i: F.xxhash64(F.lit(together), h, *(F.get(least, (i + k) % F.size(least)) for k in range(1, together))))
+
+    return _with(minima, runs)
+
+
+def _signed(lines: DataFrame) -> DataFrame:
+    """Add the minima ``by_word`` and ``by_shingle``.
+
+    Words are fewer than shingles, so they sign long lines sooner. Lines of few
+    words, and scripts that don't part them, are signed by shingles.
+    """
+    none = F.array().cast("array<int>")
+    lines = lines.withColumn("by_word", _word_minima(F.col("line")))
+    minima, length = F.size("by_word"), F.char_length("line") / F.size(F.split("line", " "))
+    clear = (minima >= MANY_MINIMA) & (length <= SHORT_WORDS)
+    shingles = F.when(clear, none).otherwise(_minima(F.transform(_shingles(F.col("line")), lambda s: _hash(s)), SHINGLE_BITS))
+    words = F.when((minima >= LEAST_MINIMA) & (length <= LONGEST_WORDS), F.col("by_word")).otherwise(none)
+    return lines.withColumns({"by_word": words, "by_shingle": shingles})
+
+
+def _likely(a: Column, b: Column) -> Column:
+    """Whether two signatures share a quarter of their minima; similar lines share three in four on average."""
+    return 4 * F.size(F.array_intersect(a, b)) >= F.least(F.size(a), F.size(b))
+
+
+def _similar(a: Column, b: Column) -> Column:
+    def enough(s: Column) -> Column:
+        return 100 * F.size(F.array_intersect(s["a"], s["b"])) >= SIMILARITY_PERCENT * F.size(F.array_union(s["a"], s["b"]))
+
+    return _with(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")), enough)
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of lines that are similar."""
+    read = pairs.join(texts.select("a", "line"), "a").join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
+    return saved(read.filter(_similar(F.col("line"), F.col("other"))).select("a", "b"), "line-links")
+
+
+def _likely_in_blocks(apart: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that meet in a block and have like signatures."""
+    x, y = apart.alias("x"), apart.alias("y")
+    met = [F.col(f"x.{key}") == F.col(f"y.{key}") for key in BLOCK_KEYS]
+    differ = (F.col("x.a") > F.col("y.a")) & (F.col("x.root") != F.col("y.root"))
+    found = x.join(y, [*met, differ, _likely(F.col("x.minima"), F.col("y.minima"))])
+    return found.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _plain(line: Column) -> Column:
+    return F.lower(F.trim(line, F.lit(SPACE)))
+
+
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``n_lines`` and ``repeated``, the numbers (from 0) of the lines to drop.
 
@@ -107,33 +135,34 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """
     given = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     split = given.select("id", F.posexplode(_lines(F.col("text"))).alias("no", "line"))
-    lines = split.withColumn("line", F.lower(F.trim("line", F.lit(SPACE)))).filter("line <> ''")
-    lines = lines.select(F.struct("id", "no").alias("place"), F.xxhash64("line").alias("a"), "line")
-
-    signed = lines.select("place", "a", _bands("line").alias("bands")).groupBy("a")
-    signed = saved(signed.agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("bands").alias("bands")), "signatures")
-    every = saved(signed.select("a", "first", "times"), "lines")
-    # Most buckets hold one line; counting them first keeps these rows out of all else.
-    dealt = signed.select("a", F.explode("bands").alias("bucket"))
-    crowded = dealt.groupBy("bucket").agg(F.count("*").alias("times")).filter("times > 1").select("bucket")
-    members = saved(dealt.join(crowded, "bucket", "left_semi"), "line-members")
-    drop_saved(signed)
-    buckets = members.join(members.groupBy("bucket").agg(F.min("a").alias("b")), "bucket")
-
-    near = every.join(members.select("a").distinct(), "a", "left_semi").select(F.col("first").alias("place"))
-    texts = lines.join(near, "place", "left_semi").select("a", F.char_length("line").alias("n"), "line")
-    texts = saved(texts, "line-texts")
-    others = saved(buckets.filter("a <> b"), "line-buckets")
-    pairs = others.select("a", "b").distinct().join(texts.select("a", "line"), "a")
-    pairs = pairs.join(texts.select(F.col("a").alias("b"), F.col("line").alias("other")), "b")
-    links = saved(pairs.filter(_similar("line", "other")).select("a", "b"), "line-links")
+    lines = split.withColumn("line", _plain(F.col("line"))).filter("line <> ''")
+    lines = _signed(lines.select(F.struct("id", "no").alias("place"), F.xxhash64("line").alias("a"), "line"))
+    lines = saved(lines.drop("line"), "signatures")
+    every = saved(lines.groupBy("a").agg(F.min("place").alias("first"), F.count("*").alias("times")), "lines")
+
+    keys = F.concat(_buckets(F.col("by_word"), WORD_MINIMA), _buckets(F.col("by_shingle"), SHINGLE_MINIMA))
+    dealt = lines.select("a", F.explode(keys).alias("bucket")).repartition("bucket")
+    # Most buckets hold one line, which has nothing to be compared with.
+    crowded = dealt.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
+    buckets = saved(dealt.join(crowded.hint("shuffle_hash"), "bucket").distinct(), "line-buckets")
+
+    near = every.join(buckets.select("a").distinct(), "a", "left_semi").select("a", "first")
+    wanted = near.groupBy("first.id").agg(F.collect_list(F.struct("a", "first.no")).alias("wanted"))
+    chosen = _with(_lines(F.col("text")), lambda of: F.transform("wanted", lambda w: F.struct(w["a"].alias("a"), F.get(of, w["no"]).alias("line"))))
+    texts = given.join(wanted, "id").select(F.inline(chosen)).withColumn("line", _plain(F.col("line")))
+    texts = saved(texts.withColumn("n", F.char_length("line")), "line-texts")
+    signed = lines.join(near.select(F.col("first").alias("place")), "place", "left_semi")
+    signed = saved(signed.select("a", F.concat("by_word", "by_shingle").alias("minima")), "line-minima")
+
+    pairs = buckets.filter("a <> b").select("a", "b").distinct()
+    pairs = pairs.join(signed, "a").join(signed.select(F.col("a").alias("b"), F.col("minima").alias("others")), "b")
+    links = _links(pairs.filter(_likely(F.col("minima"), F.col("others"))).select("a", "b"), texts)
     roots = connected_components(links)
-    # Blocks get the lines themselves, which are an eighth of the size of their shingles.
-    apart = still_apart(others.join(texts.select("a", "n"), "a"), roots, texts.select("a", "line"))
-    more = saved(apart.groupBy(*BLOCK_KEYS).applyInArrow(_linked_lines, "a long, b long").distinct(), "line-links")
+    apart = still_apart(buckets.withColumn("n", F.lit(0)), roots, signed)
+    more = _links(_likely_in_blocks(apart), texts)
     if not more.isEmpty():
         roots = connected_components(roots.union(more), "id", "root")
-    for table in (members, texts, others):
+    for table in (buckets, texts, signed):
         drop_saved(table)
 
     groups = every.join(roots.withColumnRenamed("id", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
